@@ -28,7 +28,7 @@ from riskframe.operators.features import EncoderModel, FeatureEncoder
 from riskframe.session import dataset_dir, read_if_exists
 from riskframe.sources.tables import read_table, write_table
 
-THREADS = 4
+THREADS = 8
 MAX_BINS = 256
 DEEPEST = 30  # MLlib's depth limit stands in for "no limit"
 
