@@ -142,13 +142,15 @@ def shape(nodes: dict[int, Node]) -> tuple[int, int]:
 
 
 def importances(nodes: dict[int, Node], n_inputs: int) -> list[float]:
-    """Total weighted impurity decrease per input, normalised to sum to 1 (zeros for a single leaf)."""
+    """Total weighted impurity decrease per input, normalised to sum to 1 (zeros for a single leaf).
+
+    A split's decrease is its gain (the impurity drop per unit of weight, as
+    MLlib stores it when it picks the split) times the node's weight.
+    """
     acc = [0.0] * n_inputs
     for n in nodes.values():
         if not n.is_leaf:
-            l, r = nodes[n.left], nodes[n.right]
-            dec = n.weight * n.impurity - l.weight * l.impurity - r.weight * r.impurity
-            acc[n.feature] += max(dec, 0.0)
+            acc[n.feature] += max(n.gain, 0.0) * n.weight
     total = sum(acc)
     return [a / total for a in acc] if total > 0 else [0.0] * n_inputs
 
