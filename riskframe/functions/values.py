@@ -99,20 +99,26 @@ def risk_category(predicted: Column) -> Column:
         F.lit(spec.CATEGORY_NEGATIVE))
 
 
+def _one(cond: Column, text: Column) -> Column:
+    return F.when(cond, F.array(text)).otherwise(F.array().cast("array<string>"))
+
+
 def warning_signs(thal: Column, cp: Column, ca: Column, exang: Column,
                   oldpeak: Column, thalach: Column) -> Column:
-    """Ordered messages of the six fixed clinical warning-sign rules."""
-    # Round half away from zero to one decimal before formatting.
-    oldpeak_text = F.format_string("%.1f", F.round(oldpeak, 1))
-    signs = F.array(
-        F.when(thal == 3, F.lit("Reversible defect thalassemia (thal=3)")),
-        F.when(cp == 3, F.lit("Asymptomatic chest pain type (cp=3)")),
-        F.when(ca > 0, F.format_string(
-            "%d major vessel(s) colored by fluoroscopy (ca>0)", ca.cast("int"))),
-        F.when(exang == 1, F.lit("Presence of exercise-induced angina (exang=1)")),
-        F.when(oldpeak >= 2.0, F.concat(F.lit("Elevated ST depression ("), oldpeak_text,
-                                        F.lit(" mm)"))),
-        F.when(thalach < 130, F.format_string(
-            "Reduced maximum heart rate achieved (%d bpm)", thalach.try_cast("long"))),
+    """Ordered messages of the six fixed clinical warning-sign rules.
+
+    Built from ``concat`` of conditional one-element arrays and casts, which
+    stay inside generated code (no lambda, no Java formatter per row).
+    """
+    # Rounded half away from zero to one decimal, shown with exactly one decimal.
+    oldpeak_text = F.round(oldpeak, 1).cast("decimal(38,1)").cast("string")
+    return F.concat(
+        _one(thal == 3, F.lit("Reversible defect thalassemia (thal=3)")),
+        _one(cp == 3, F.lit("Asymptomatic chest pain type (cp=3)")),
+        _one(ca > 0, F.concat(ca.cast("int").cast("string"),
+                              F.lit(" major vessel(s) colored by fluoroscopy (ca>0)"))),
+        _one(exang == 1, F.lit("Presence of exercise-induced angina (exang=1)")),
+        _one(oldpeak >= 2.0, F.concat(F.lit("Elevated ST depression ("), oldpeak_text, F.lit(" mm)"))),
+        _one(thalach < 130, F.concat(F.lit("Reduced maximum heart rate achieved ("),
+                                     thalach.try_cast("long").cast("string"), F.lit(" bpm)"))),
     )
-    return F.array_compact(signs)
