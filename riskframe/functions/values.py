@@ -55,23 +55,6 @@ def value_state(raw: Column) -> Column:
     )
 
 
-def parsed_columns(columns=spec.CLINICAL, numeric=spec.NUMERIC) -> list[Column]:
-    """Typed versions of the raw clinical columns, named as the raw ones."""
-    out = []
-    for c in columns:
-        expr = parse_double(F.col(c)) if c in numeric else parse_code(F.col(c))
-        out.append(expr.alias(c))
-    return out
-
-
-def count_states(columns, state: str) -> Column:
-    """How many of the raw columns are in the given state, per row."""
-    total = F.lit(0)
-    for c in columns:
-        total = total + F.when(value_state(F.col(c)) == state, 1).otherwise(0)
-    return total.cast("int")
-
-
 def binary_outcome(target: Column) -> Column:
     """Graded diagnosis to a 0/1 outcome: 1 when above 0."""
     return F.when(target > 0, 1).otherwise(0).cast("int")

@@ -44,22 +44,25 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows")))
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact null count, HyperLogLog++ distinct estimate, text range.
+def approx_column_profile(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per column: exact null count, HyperLogLog distinct estimate, text range.
 
-    The distinct estimate uses a fixed-size sketch per column, so memory does
-    not grow with the data; a relative standard deviation of 1 % keeps the
-    estimate well inside 5 % (and exact for small counts).
+    Each column gets a DataSketches HLL sketch of 2^lg_k buckets (a compact
+    object of a few kilobytes, merged across tasks), so memory does not grow
+    with the data.  At lg_k = 14 the relative standard error is below 1 %,
+    and small counts are kept exactly in the sketch's list mode.
     """
     df = intake(spark, data_dir)
     kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     aggs = []
     for c in df.columns:
         is_text = kinds[c] == "string"
+        # Sketches take strings, integers and binaries; other types hash by their text form.
+        value = F.col(c) if kinds[c] in ("string", "bigint", "int") else F.col(c).cast("string")
         aggs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.count_if(F.col(c).isNull()).alias("null_count"),
-            F.approx_count_distinct(F.col(c), rsd).alias("distinct_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("distinct_approx"),
             # Spark compares strings by UTF-8 bytes, which is code point order.
             (F.min(F.col(c)) if is_text else F.lit(None).cast("string")).alias("min_text"),
             (F.max(F.col(c)) if is_text else F.lit(None).cast("string")).alias("max_text"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from riskframe import spec
 from riskframe.functions.values import binary_outcome
@@ -58,10 +57,6 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_weights(df)
 
 
-def as_array(df: DataFrame, vector: str = "features") -> DataFrame:
-    return df.withColumn(vector, vector_to_array(F.col(vector)))
-
-
 # Reference SQL (DuckDB) for the class weights.
 CLASS_WEIGHTS_SQL = """
 SELECT y AS label, count(*) AS count, (SELECT count(*) FROM patient_records) / (2.0 * count(*)) AS weight

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import spec
-from riskframe.operators import features, knn, metrics, sampling, trees
+from riskframe.operators import knn, metrics, sampling, trees
 from riskframe.operators.features import EncoderModel, FeatureEncoder
 from riskframe.session import dataset_dir, read_if_exists
 from riskframe.sources.tables import read_table, write_table
