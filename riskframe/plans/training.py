@@ -78,13 +78,10 @@ def _balanced_weight(df: DataFrame) -> DataFrame:
 def _tree_classifier(criterion: str, max_depth: int | None, min_leaf: int,
                      weighted: bool) -> DecisionTreeClassifier:
     depth = DEEPEST if max_depth is None else max_depth
-    # Deep trees: remember each row's node between levels instead of re-routing
-    # from the root (lineage cut by checkpoints every 10 levels), and allow
-    # enough memory to aggregate a wide level in one pass.
+    # Enough memory to aggregate a wide level of a deep tree in one pass.
     dt = DecisionTreeClassifier(impurity=criterion, maxDepth=depth,
                                 minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=sampling.SEED,
-                                cacheNodeIds=depth > 8, checkpointInterval=10, maxMemoryInMB=512,
-                                labelCol="label", featuresCol="features")
+                                maxMemoryInMB=512, labelCol="label", featuresCol="features")
     if weighted:
         dt = dt.setWeightCol("weight")
     return dt

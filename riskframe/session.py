@@ -36,10 +36,15 @@ def work_dir(spark: SparkSession) -> str:
     return _OWN_WORK_DIRS[key]
 
 
+# Layout version of saved outputs; raised whenever a saved table or model changes meaning,
+# so outputs written by an older layout are never read back.
+LAYOUT = "v1"
+
+
 def dataset_dir(spark: SparkSession, source: str, purpose: str) -> str:
     """A stable folder under the work dir for outputs derived from one input folder."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/riskframe/{tag}/{purpose}"
+    return f"{work_dir(spark)}/riskframe/{LAYOUT}/{tag}/{purpose}"
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet"):

@@ -59,3 +59,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"two columns normalise to the same name: {n!r}")
         seen.add(n)
     return df.toDF(*names)
+
+
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a JSON report written by a job; a missing report reads as an empty table."""
+    from riskframe.session import read_if_exists
+
+    saved = read_if_exists(spark, path, fmt="json")
+    if saved is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(path)
