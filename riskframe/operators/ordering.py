@@ -21,20 +21,27 @@ def running_sums(df: DataFrame, groups: list[str], bucket: str, order: list[Colu
     ``order`` must sort rows of a group consistently with ``bucket`` (ascending
     buckets, or descending when ``descending_buckets``) and be total within a
     bucket for the result to be deterministic.
+
+    One shuffle by (groups, bucket) feeds both the in-bucket running sums and
+    the bucket totals; the totals' prefix sums (one row per bucket) are
+    joined back on the same keys, so the input is computed once and the
+    joined side needs no second shuffle.
     """
-    totals = df.groupBy(*groups, bucket).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    within = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*groups, bucket)
+    local = df.select(*df.columns,
+                      *[F.sum(c).over(within).alias(f"_l_{c}") for c in columns],
+                      *[F.sum(c).over(whole).alias(f"_t_{c}") for c in columns])
+    totals = local.groupBy(*groups, bucket).agg(*[F.first(f"_t_{c}").alias(f"_t_{c}") for c in columns])
     border = F.col(bucket).desc() if descending_buckets else F.col(bucket).asc()
     before = Window.partitionBy(*groups).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, bucket,
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in columns])
-    joined = df.join(offsets, [*groups, bucket])
-    within = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = joined.select(
-        *df.columns,
-        *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{prefix}{c}") for c in columns])
-    return out
+    joined = local.join(offsets, [*groups, bucket])
+    return joined.select(
+        *df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{prefix}{c}") for c in columns])
 
 
 def row_numbers(df: DataFrame, groups: list[str], bucket: str, order: list[Column],

@@ -104,21 +104,43 @@ def cut(nodes: dict[int, Node], max_depth: int | None, min_split: int) -> dict[i
     return out
 
 
-def path_stop(nodes: dict[int, Node], leaf: int, max_depth: int | None, min_split: int) -> int:
-    """The node where a row that reaches ``leaf`` stops in the cut tree."""
+def _parents(nodes: dict[int, Node]) -> dict[int, int]:
     parent = {}
     for n in nodes.values():
         if not n.is_leaf:
             parent[n.left] = n.id
             parent[n.right] = n.id
-    path = [leaf]
-    while path[-1] in parent:
-        path.append(parent[path[-1]])
-    for i in reversed(path):
+    return parent
+
+
+def _stops_on(nodes: dict[int, Node], path: list[int], max_depth: int | None, min_split: int) -> int:
+    """First node from the root on ``path`` (root first) that is a leaf of the cut tree."""
+    for i in path:
         n = nodes[i]
         if n.is_leaf or (max_depth is not None and n.depth >= max_depth) or n.raw < min_split:
             return i
-    return leaf
+    return path[-1]
+
+
+def path_stop(nodes: dict[int, Node], leaf: int, max_depth: int | None, min_split: int) -> int:
+    """The node where a row that reaches ``leaf`` stops in the cut tree."""
+    return stop_table(nodes, [leaf], [(max_depth, min_split)])[leaf][(max_depth, min_split)]
+
+
+def stop_table(nodes: dict[int, Node], leaves, cuts) -> dict[int, dict]:
+    """For each leaf and each (max_depth, min_split) cut: the node where its rows stop.
+
+    Each leaf's root path is walked once for all cuts.
+    """
+    parent = _parents(nodes)
+    out = {}
+    for leaf in leaves:
+        path = [leaf]
+        while path[-1] in parent:
+            path.append(parent[path[-1]])
+        path.reverse()
+        out[leaf] = {c: _stops_on(nodes, path, c[0], c[1]) for c in cuts}
+    return out
 
 
 def compile_tree(nodes: dict[int, Node], inputs: list[str], value: str = "probability") -> Column:

@@ -276,40 +276,46 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     deep_jobs = list(product(GRID["class_weight"], GRID["criterion"], GRID["min_samples_leaf"],
                              range(5)))
     base = dataset_dir(spark, data_dir, "tuning_trees")
+    # Fill values and levels depend only on the fold: encode each fold's rows once.
+    encoded = {}
+    for k in range(5):
+        enc = FeatureEncoder(scale=False).fit(data.where(F.col("fold") != k))
+        tr = enc.transform(data.where(F.col("fold") != k), keep=(spec.KEY,)).persist()
+        encoded[k] = (tr, _balanced_weight(tr).persist(),
+                      enc.transform(data.where(F.col("fold") == k), keep=(spec.KEY,)).persist())
 
     def one(job):
         weighting, criterion, leaf, k = job
-        train = data.where(F.col("fold") != k)
-        test = data.where(F.col("fold") == k)
-        enc = FeatureEncoder(scale=False).fit(train)
-        tr = enc.transform(train, keep=(spec.KEY,))
-        if weighting == "balanced":
-            tr = _balanced_weight(tr)
+        plain, weighted, te = encoded[k]
+        tr = weighted if weighting == "balanced" else plain
         model = _tree_classifier(criterion, None, leaf, weighting == "balanced").fit(tr)
         mpath = f"{base}/{weighting}_{criterion}_{leaf}_{k}"
         model.write().overwrite().save(mpath)
         nodes = trees.read_nodes(spark, mpath)
         leaf_ids = sorted(i for i, n in nodes.items() if n.is_leaf)
-        te = enc.transform(test, keep=(spec.KEY,))
         counts = (model.setLeafCol("leaf").transform(te)
                   .groupBy("leaf").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                        F.count_if(F.col("label") == 0).alias("neg")).collect())
+        cuts = [(d, m) for d in GRID["max_depth"] for m in GRID["min_samples_split"]]
+        stops = trees.stop_table(nodes, [leaf_ids[int(r["leaf"])] for r in counts], cuts)
         out = {}
-        for depth in GRID["max_depth"]:
-            for split in GRID["min_samples_split"]:
-                tp = fp = fn = 0
-                for r in counts:
-                    stop = trees.path_stop(nodes, leaf_ids[int(r["leaf"])], depth, split)
-                    if nodes[stop].prediction == 1:
-                        tp += r["pos"]
-                        fp += r["neg"]
-                    else:
-                        fn += r["pos"]
-                out[(depth, split)] = _f1(tp, fp, fn)
+        for depth, split in cuts:
+            tp = fp = fn = 0
+            for r in counts:
+                stop = stops[leaf_ids[int(r["leaf"])]][(depth, split)]
+                if nodes[stop].prediction == 1:
+                    tp += r["pos"]
+                    fp += r["neg"]
+                else:
+                    fn += r["pos"]
+            out[(depth, split)] = _f1(tp, fp, fn)
         return job, out
 
     with ThreadPoolExecutor(THREADS) as pool:
         results = dict(pool.map(one, deep_jobs))
+    for frames in encoded.values():
+        for f in frames:
+            f.unpersist()
     data.unpersist()
     rows = []
     for idx, cand in enumerate(grid_candidates()):
