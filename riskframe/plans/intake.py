@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from riskframe import spec
 from riskframe.operators import cleaning
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_table, spread
 
 
 def intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "intake_forms")
 
 
+def intake_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake uploads spread over all cores before regex parsing."""
+    return spread(intake(spark, data_dir))
+
+
 def parse_intake_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intake row with typed clinical values and per-row counts of missing and junk values."""
-    df = cleaning.require_columns(intake(spark, data_dir))
+    df = cleaning.require_columns(intake_for_parsing(spark, data_dir))
     parsed = cleaning.parse_intake(df)
     return parsed.select("form_id", "received_at", *spec.CLINICAL, "n_missing", "n_junk")
 

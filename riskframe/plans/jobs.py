@@ -9,7 +9,7 @@ from riskframe import spec
 from riskframe.functions.values import binary_outcome
 from riskframe.operators import cleaning, profiling
 from riskframe.session import dataset_dir
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_table, spread
 
 REPORT_SCHEMA = "section string, column_name string, metric string, value double"
 
@@ -76,7 +76,7 @@ def quality_report(raw: DataFrame, parsed: DataFrame, kept_clean: DataFrame, fil
 
 
 def intake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "intake_forms")
+    raw = spread(read_table(spark, data_dir, "intake_forms"))
     clean, fills, parsed = clean_intake(raw)
     return quality_report(raw, parsed, clean, fills)
 
@@ -98,7 +98,7 @@ def preprocess_intake(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
 
 def preprocess_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the intake uploads of a data folder into the work folder and return the clean table."""
-    raw = read_table(spark, data_dir, "intake_forms")
+    raw = spread(read_table(spark, data_dir, "intake_forms"))
     out = dataset_dir(spark, data_dir, "intake")
     written = preprocess_intake(spark, raw, out)
     cols = ["form_id", "clinic_id", "exam_ts", "received_at", "source_file", *spec.CLINICAL, "notes"]

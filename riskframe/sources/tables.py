@@ -15,21 +15,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table of a data folder.
 
     The scan is lazy: Catalyst prunes its columns and pushes filters into the
-    Parquet reader for whatever the caller builds on top.  A table stored in
-    fewer splits than the session has cores is spread over them (see
-    ``spread``); a table in many files is read as it is.
+    Parquet reader for whatever the caller builds on top.
     """
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
 
     A single large Parquet row group is one split, so everything after the
-    scan would run in one task.  A round-robin repartition lets the row-local
-    work that follows (parsing, validation, scoring, model fitting) use every
-    core.  On a cluster reading many files the condition is false and no
-    shuffle is added.
+    scan would run in one task.  Used before CPU-heavy row-local work (text
+    parsing and validation with regular expressions), where a round-robin
+    repartition lets every core take part; aggregations do not need it, as
+    their partial aggregation already runs inside the scan task.  On a
+    cluster reading many files the condition is false and no shuffle is added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
