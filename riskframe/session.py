@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,16 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet"):
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+def materialise(df, label: str):
+    """Write a DataFrame as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing everything before it) and, unlike checkpointing an uncached
+    plan, computes the DataFrame only once.  Each call writes to a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/riskframe/scratch/{uuid.uuid4().hex}/{label}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
