@@ -82,3 +82,29 @@ SELECT (SELECT count(*) FROM intake_forms) AS rows,
        (SELECT count(*) FROM intake_forms)
          - (SELECT count(*) FROM (SELECT DISTINCT * FROM intake_forms)) AS duplicate_rows
 """
+
+
+def intake_clinic_quality(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """Per clinic: upload rows, share of clinical values missing or junk, and share arriving late.
+
+    A value is missing when null, empty or a missing-value token, junk when it
+    is none of these and no number.  A row is late when it was received more
+    than ``late_days`` after the exam.  Counting is a partial aggregation by
+    clinic, so a clinic sending a third of all rows only grows per-task
+    counters; clinic details are joined to the per-clinic result.
+    """
+    df = cleaning.require_columns(intake_for_parsing(spark, data_dir))
+    parsed = cleaning.parse_intake(df)
+    late = (F.unix_micros("received_at") - F.unix_micros("exam_ts")) > late_days * 86_400_000_000
+    per = parsed.groupBy("clinic_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("n_missing").alias("_missing"),
+        F.sum("n_junk").alias("_junk"),
+        F.count_if(late).alias("late_rows"))
+    cells = F.col("rows") * len(spec.CLINICAL)
+    clinics = read_table(spark, data_dir, "clinics").select("clinic_id", "clinic_code")
+    return per.join(clinics, "clinic_id", "left").select(
+        "clinic_id", "clinic_code", "rows",
+        F.round(100.0 * F.col("_missing") / cells, 2).alias("missing_pct"),
+        F.round(100.0 * F.col("_junk") / cells, 2).alias("junk_pct"),
+        F.round(100.0 * F.col("late_rows") / F.col("rows"), 2).alias("late_pct"))

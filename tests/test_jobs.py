@@ -68,3 +68,13 @@ def test_approximate_distinct_counts_within_bounds(spark, data_root, folder_name
         e, a = exact[c], got[c]["distinct_approx"]
         assert abs(a - e) <= (2 if e < 40 else 0.05 * e), c
         assert got[c]["null_count"] == nulls[c]
+
+
+def test_clinic_quality_adds_up(spark, small_dir):
+    per = intake.intake_clinic_quality(spark, small_dir).collect()
+    parsed = intake.parse_intake_values(spark, small_dir)
+    assert sum(r["rows"] for r in per) == parsed.count()
+    total_missing = parsed.agg(F.sum("n_missing")).first()[0]
+    approx = sum(r["missing_pct"] * r["rows"] * len(spec.CLINICAL) / 100.0 for r in per)
+    assert abs(approx - total_missing) <= 0.01 * len(spec.CLINICAL) * len(per) + 1
+    assert all(0.0 <= r["late_pct"] <= 100.0 for r in per)
