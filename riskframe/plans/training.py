@@ -19,7 +19,7 @@ from itertools import product
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import spec
@@ -213,16 +213,19 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     test = data.where(F.col("split") == "test")
 
     def one(fam):
+        # The fit runs here; the scored test rows stay a lazy DataFrame.
         scored = fit_and_score(fam, train, test, save_to=_family_dir(spark, data_dir, fam))
-        return scored.withColumn("model", F.lit(fam)).collect()
+        return scored.select(F.lit(fam).alias("model"), spec.KEY, "label", "prediction",
+                             "probability")
 
     with ThreadPoolExecutor(THREADS) as pool:
-        rows = [r for part in pool.map(one, spec.MODEL_NAMES) for r in part]
-    data.unpersist()
-    out = spark.createDataFrame(
-        [(r["model"], r[spec.KEY], r["label"], r["prediction"], r["probability"]) for r in rows],
-        f"model string, {spec.KEY} long, label int, prediction int, probability double")
+        frames = list(pool.map(one, spec.MODEL_NAMES))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    # Scores go from the executors to the work folder, never through the driver.
     write_table(out, path)
+    data.unpersist()
     return spark.read.parquet(path)
 
 
@@ -327,7 +330,6 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "criterion string, max_depth int, min_samples_split int, min_samples_leaf int, "
               "class_weight string, mean_f1 double, _idx int")
     # 288 rows: ranking them in one window is bounded by the grid size.
-    from pyspark.sql import Window
     ranked = table.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("mean_f1").desc(), F.col("_idx"))).cast("int")).drop("_idx")
     write_table(ranked.coalesce(1), path)
@@ -392,8 +394,13 @@ class SavedTree:
         params = json.loads(spark.read.schema("params string").json(f"{path}/params").first()[0])
         return SavedTree(nodes, enc, params)
 
-    def probability(self) -> "F.Column":
-        """Class-1 probability over the raw feature columns, as one JVM-side expression."""
+    def probability(self) -> tuple[Column, list[Column]]:
+        """(class-1 probability expression, the encoded input columns it reads).
+
+        The encoded inputs are computed from the raw feature columns in one
+        projection and the tree reads them in the next, as one JVM-side
+        expression.
+        """
         enc = self.encoder.encoded_columns()
         names = [n for n, _ in enc]
         expr = trees.compile_tree(self.nodes, [f"_in_{n}" for n in names])
@@ -413,8 +420,9 @@ def tuned_tree(spark: SparkSession, data_dir: str, train_if_missing: bool = True
     if read_if_exists(spark, f"{path}/nodes") is None:
         if not train_if_missing:
             raise FileNotFoundError(f"no saved model at {path}")
-        tune_decision_tree(spark, data_dir)
+        # Tuning saves the winner; if the ranking was kept from an earlier run
+        # but the model was not, refit the rank-1 settings.
+        best = tune_decision_tree(spark, data_dir).where(F.col("rank") == 1).first()
         if read_if_exists(spark, f"{path}/nodes") is None:
-            best = tune_decision_tree(spark, data_dir).where(F.col("rank") == 1).first()
             refit_tuned_tree(spark, data_dir, best.asDict())
     return SavedTree.load(spark, path)
