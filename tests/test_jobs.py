@@ -14,6 +14,7 @@ from riskframe.sources.tables import read_raw_csv
 def test_raw_csv_drops_bom_and_normalises_headers(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "raw.csv")
+    # A made-up CSV upload for the test.
     with open(path, "w", encoding="utf-8-sig") as f:
         f.write(" Age ,SEX,cp\n63,1,?\nNA,0,3\n")
     df = read_raw_csv(spark, path)

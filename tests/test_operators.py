@@ -10,6 +10,7 @@ from riskframe.operators import cleaning, metrics, profiling, sampling
 
 
 def test_duplicates_and_median_fill(spark):
+    # Small made-up tables throughout this file.
     df = spark.createDataFrame([(60.0,), (None,), (40.0,)], "age double")
     med = cleaning.median_fill_values(df, ["age"]).first()
     assert (med["median"], med["non_null"], med["null_count"]) == (50.0, 2, 1)

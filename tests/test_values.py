@@ -11,6 +11,7 @@ from riskframe.operators import cleaning
 
 
 def test_parse_tokens_numbers_and_junk(spark):
+    # Made-up raw values for the test, deliberately dirty.
     values = ["63", " 1.4\t", " 2.0 ", "2.5", "-1.9", "1e2", "+3", ".5", "?", "NA", "n/a",
               "NaN", "-nan", "#N/A N/A", "1.#IND", "", " ", None, "abc", "1,5", "0x1F", "1d",
               "٣", "Infinity", "nan "]
@@ -32,6 +33,7 @@ def test_parse_tokens_numbers_and_junk(spark):
 
 def test_missing_and_junk_counts_per_row(spark):
     cols = list(spec.CLINICAL)
+    # A made-up raw upload row for the test.
     row = ["63", "?", "abc", "", None, "1", "0", "150", "1", "1.5", "2", "0", "3", "1"]
     df = spark.createDataFrame([tuple(row)], ", ".join(f"{c} string" for c in cols))
     out = cleaning.parse_intake(df).first()
@@ -39,6 +41,7 @@ def test_missing_and_junk_counts_per_row(spark):
     assert out["age"] == 63.0 and out["sex"] is None and out["cp"] is None
 
 
+# A made-up low-risk request for the test; cases below change one or two fields.
 LOW = dict(age="42", sex="0", cp="1", trestbps="115", chol="190", fbs="0", restecg="0",
            thalach="175", exang="0", oldpeak="0.0", slope="0", ca="0", thal="1")
 
