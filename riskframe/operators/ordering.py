@@ -52,7 +52,7 @@ def row_numbers(df: DataFrame, groups: list[str], bucket: str, order: list[Colum
     return out.withColumnRenamed("_rn_one", name).drop("_one")
 
 
-def probability_bucket(p: Column, buckets: int = 1024) -> Column:
+def probability_bucket(p: Column, buckets: int = 16384) -> Column:
     """Coarse score range of a probability in [0, 1], monotone in the score."""
     return F.least(F.greatest(F.floor(p * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
 

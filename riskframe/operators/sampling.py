@@ -34,9 +34,18 @@ def test_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
     return quota
 
 
-def _ranked(df: DataFrame, key: str, seed: int, salt: str, groups: list[str]) -> DataFrame:
+BUCKET_ROWS = 500_000  # target rows per ranking window
+
+
+def prefix_bits(largest_group: int) -> int:
+    """Hash-prefix bits so that one bucket of the largest group holds about BUCKET_ROWS rows."""
+    return min(24, max(10, math.ceil(math.log2(max(largest_group, 1) / BUCKET_ROWS)) + 1))
+
+
+def _ranked(df: DataFrame, key: str, seed: int, salt: str, groups: list[str],
+            bits: int = 10) -> DataFrame:
     h = F.xxhash64(F.lit(f"{salt}:{seed}"), F.col(key))
-    d = df.withColumn("_h", h).withColumn("_hb", hash_bucket(F.col("_h")))
+    d = df.withColumn("_h", h).withColumn("_hb", hash_bucket(F.col("_h"), bits))
     return row_numbers(d, groups, "_hb", [F.col("_h"), F.col(key)], name="_rank").drop("_h", "_hb")
 
 
@@ -52,8 +61,9 @@ def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = spec.LABEL
                      seed: int = SEED, fraction: float = 0.2) -> DataFrame:
     """(key, label, split) for every row: exactly ceil(fraction * n) 'test' rows, stratified."""
     d = df.select(F.col(key), binary_outcome(F.col(label)).alias("label"))
-    quota = test_quota(outcome_counts(d), fraction)
-    ranked = _ranked(d, key, seed, "split", ["label"])
+    counts = outcome_counts(d)
+    quota = test_quota(counts, fraction)
+    ranked = _ranked(d, key, seed, "split", ["label"], prefix_bits(max(counts.values())))
     limit = F.when(F.col("label") == 0, F.lit(quota[0])).otherwise(F.lit(quota[1]))
     return ranked.select(key, "label", F.when(F.col("_rank") <= limit, F.lit("test"))
                          .otherwise(F.lit("train")).alias("split"))
@@ -63,7 +73,8 @@ def stratified_folds(split: DataFrame, key: str = spec.KEY, k: int = 5,
                      seed: int = SEED) -> DataFrame:
     """(key, label, fold) for the train rows: folds balanced within each outcome."""
     train = split.where(F.col("split") == "train").select(key, "label")
-    ranked = _ranked(train, key, seed, "fold", ["label"])
+    bits = prefix_bits(max(outcome_counts(train).values()))
+    ranked = _ranked(train, key, seed, "fold", ["label"], bits)
     return ranked.select(key, "label", ((F.col("_rank") - 1) % k).cast("int").alias("fold"))
 
 
