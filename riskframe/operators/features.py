@@ -48,17 +48,21 @@ class EncoderModel:
                 i += 1
         return rows
 
-    def encoded_columns(self, scaled_prefix: str = ""):
-        """(name, Column) pairs of the encoded inputs over the raw feature columns."""
+    def encoded_columns(self, scaled_prefix: str = "", source_prefix: str = ""):
+        """(name, Column) pairs of the encoded inputs over the feature columns.
+
+        ``source_prefix`` names the columns read (``<prefix><feature>``), for
+        inputs kept beside raw columns of the same names.
+        """
         cols = []
         for c in self.numeric:
-            x = F.coalesce(F.col(c).cast("double"), F.lit(self.fills[c]))
+            x = F.coalesce(F.col(source_prefix + c).cast("double"), F.lit(self.fills[c]))
             if self.scale:
                 sd = self.sds[c] if self.sds[c] else 1.0
                 x = (x - F.lit(self.means[c])) / F.lit(sd)
             cols.append((scaled_prefix + c, x))
         for c in self.codes:
-            v = F.coalesce(F.col(c).cast("int"), F.lit(self.fills[c]))
+            v = F.coalesce(F.col(source_prefix + c).cast("int"), F.lit(self.fills[c]))
             for lv in self.levels[c]:
                 cols.append((f"{c}_{lv}", (v == F.lit(lv)).cast("double")))
         return cols
