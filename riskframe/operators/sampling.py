@@ -21,7 +21,7 @@ from riskframe.operators.ordering import hash_bucket, row_numbers
 SEED = 42
 
 
-def test_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
+def holdout_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
     """Test rows per outcome: ceil(fraction * n) shared by largest remainder, outcome 0 first on ties."""
     n = sum(counts.values())
     total = math.ceil(round(fraction * n, 9))
@@ -62,7 +62,7 @@ def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = spec.LABEL
     """(key, label, split) for every row: exactly ceil(fraction * n) 'test' rows, stratified."""
     d = df.select(F.col(key), binary_outcome(F.col(label)).alias("label"))
     counts = outcome_counts(d)
-    quota = test_quota(counts, fraction)
+    quota = holdout_quota(counts, fraction)
     ranked = _ranked(d, key, seed, "split", ["label"], prefix_bits(max(counts.values())))
     limit = F.when(F.col("label") == 0, F.lit(quota[0])).otherwise(F.lit(quota[1]))
     return ranked.select(key, "label", F.when(F.col("_rank") <= limit, F.lit("test"))
@@ -82,7 +82,7 @@ def split_summary(df: DataFrame, label: str = spec.LABEL, fraction: float = 0.2)
     """Row and outcome counts of the train and test sets that ``stratified_split`` produces."""
     d = df.select(binary_outcome(F.col(label)).alias("label"))
     counts = outcome_counts(d)
-    quota = test_quota(counts, fraction)
+    quota = holdout_quota(counts, fraction)
     rows = []
     for split in ("train", "test"):
         per = {c: (quota[c] if split == "test" else counts[c] - quota[c]) for c in (0, 1)}

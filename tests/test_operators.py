@@ -103,7 +103,7 @@ def test_value_on_a_fence_is_not_an_outlier(spark):
 
 
 def test_split_quotas_are_exact_and_stable(spark):
-    assert sampling.test_quota({0: 164, 1: 139}) == {0: 33, 1: 28}
+    assert sampling.holdout_quota({0: 164, 1: 139}) == {0: 33, 1: 28}
     rows = [(i, 1 if i % 7 < 3 else 0) for i in range(1, 1001)]
     df = spark.createDataFrame(rows, "record_id long, target int")
     a = {r["record_id"]: r["split"] for r in sampling.stratified_split(df).collect()}
