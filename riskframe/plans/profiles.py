@@ -356,3 +356,46 @@ FROM (UNPIVOT (SELECT age, trestbps, chol, thalach, oldpeak,
       ON age, trestbps, chol, thalach, oldpeak INTO NAME f VALUE v)
 GROUP BY f, y
 """
+
+NULL_COUNTS_SQL = """
+WITH per AS (
+SELECT 'record_id' AS column_name, count(*) - count(record_id) AS null_count FROM patient_records
+UNION ALL SELECT 'patient_id' AS column_name, count(*) - count(patient_id) AS null_count FROM patient_records
+UNION ALL SELECT 'clinic_id' AS column_name, count(*) - count(clinic_id) AS null_count FROM patient_records
+UNION ALL SELECT 'visit_ts' AS column_name, count(*) - count(visit_ts) AS null_count FROM patient_records
+UNION ALL SELECT 'age' AS column_name, count(*) - count(age) AS null_count FROM patient_records
+UNION ALL SELECT 'sex' AS column_name, count(*) - count(sex) AS null_count FROM patient_records
+UNION ALL SELECT 'cp' AS column_name, count(*) - count(cp) AS null_count FROM patient_records
+UNION ALL SELECT 'trestbps' AS column_name, count(*) - count(trestbps) AS null_count FROM patient_records
+UNION ALL SELECT 'chol' AS column_name, count(*) - count(chol) AS null_count FROM patient_records
+UNION ALL SELECT 'fbs' AS column_name, count(*) - count(fbs) AS null_count FROM patient_records
+UNION ALL SELECT 'restecg' AS column_name, count(*) - count(restecg) AS null_count FROM patient_records
+UNION ALL SELECT 'thalach' AS column_name, count(*) - count(thalach) AS null_count FROM patient_records
+UNION ALL SELECT 'exang' AS column_name, count(*) - count(exang) AS null_count FROM patient_records
+UNION ALL SELECT 'oldpeak' AS column_name, count(*) - count(oldpeak) AS null_count FROM patient_records
+UNION ALL SELECT 'slope' AS column_name, count(*) - count(slope) AS null_count FROM patient_records
+UNION ALL SELECT 'ca' AS column_name, count(*) - count(ca) AS null_count FROM patient_records
+UNION ALL SELECT 'thal' AS column_name, count(*) - count(thal) AS null_count FROM patient_records
+UNION ALL SELECT 'target' AS column_name, count(*) - count(target) AS null_count FROM patient_records
+), n AS (SELECT count(*) AS rows FROM patient_records)
+SELECT column_name, null_count, round(100.0 * null_count / rows, 2) AS null_pct FROM per, n
+UNION ALL
+SELECT '*', sum(null_count), round(100.0 * sum(null_count) / (max(rows) * 18), 2) FROM per, n
+"""
+
+COLUMN_PROFILE_SQL = """
+SELECT 'age' AS column_name, 'numeric' AS role, 'double' AS data_type, CAST(min(age) AS DOUBLE) AS min_value, CAST(max(age) AS DOUBLE) AS max_value, count(DISTINCT age) AS distinct_count, count(*) - count(age) AS null_count FROM patient_records
+UNION ALL SELECT 'sex' AS column_name, 'binary' AS role, 'int' AS data_type, CAST(min(sex) AS DOUBLE) AS min_value, CAST(max(sex) AS DOUBLE) AS max_value, count(DISTINCT sex) AS distinct_count, count(*) - count(sex) AS null_count FROM patient_records
+UNION ALL SELECT 'cp' AS column_name, 'categorical' AS role, 'int' AS data_type, CAST(min(cp) AS DOUBLE) AS min_value, CAST(max(cp) AS DOUBLE) AS max_value, count(DISTINCT cp) AS distinct_count, count(*) - count(cp) AS null_count FROM patient_records
+UNION ALL SELECT 'trestbps' AS column_name, 'numeric' AS role, 'double' AS data_type, CAST(min(trestbps) AS DOUBLE) AS min_value, CAST(max(trestbps) AS DOUBLE) AS max_value, count(DISTINCT trestbps) AS distinct_count, count(*) - count(trestbps) AS null_count FROM patient_records
+UNION ALL SELECT 'chol' AS column_name, 'numeric' AS role, 'double' AS data_type, CAST(min(chol) AS DOUBLE) AS min_value, CAST(max(chol) AS DOUBLE) AS max_value, count(DISTINCT chol) AS distinct_count, count(*) - count(chol) AS null_count FROM patient_records
+UNION ALL SELECT 'fbs' AS column_name, 'binary' AS role, 'int' AS data_type, CAST(min(fbs) AS DOUBLE) AS min_value, CAST(max(fbs) AS DOUBLE) AS max_value, count(DISTINCT fbs) AS distinct_count, count(*) - count(fbs) AS null_count FROM patient_records
+UNION ALL SELECT 'restecg' AS column_name, 'categorical' AS role, 'int' AS data_type, CAST(min(restecg) AS DOUBLE) AS min_value, CAST(max(restecg) AS DOUBLE) AS max_value, count(DISTINCT restecg) AS distinct_count, count(*) - count(restecg) AS null_count FROM patient_records
+UNION ALL SELECT 'thalach' AS column_name, 'numeric' AS role, 'double' AS data_type, CAST(min(thalach) AS DOUBLE) AS min_value, CAST(max(thalach) AS DOUBLE) AS max_value, count(DISTINCT thalach) AS distinct_count, count(*) - count(thalach) AS null_count FROM patient_records
+UNION ALL SELECT 'exang' AS column_name, 'binary' AS role, 'int' AS data_type, CAST(min(exang) AS DOUBLE) AS min_value, CAST(max(exang) AS DOUBLE) AS max_value, count(DISTINCT exang) AS distinct_count, count(*) - count(exang) AS null_count FROM patient_records
+UNION ALL SELECT 'oldpeak' AS column_name, 'numeric' AS role, 'double' AS data_type, CAST(min(oldpeak) AS DOUBLE) AS min_value, CAST(max(oldpeak) AS DOUBLE) AS max_value, count(DISTINCT oldpeak) AS distinct_count, count(*) - count(oldpeak) AS null_count FROM patient_records
+UNION ALL SELECT 'slope' AS column_name, 'categorical' AS role, 'int' AS data_type, CAST(min(slope) AS DOUBLE) AS min_value, CAST(max(slope) AS DOUBLE) AS max_value, count(DISTINCT slope) AS distinct_count, count(*) - count(slope) AS null_count FROM patient_records
+UNION ALL SELECT 'ca' AS column_name, 'categorical' AS role, 'int' AS data_type, CAST(min(ca) AS DOUBLE) AS min_value, CAST(max(ca) AS DOUBLE) AS max_value, count(DISTINCT ca) AS distinct_count, count(*) - count(ca) AS null_count FROM patient_records
+UNION ALL SELECT 'thal' AS column_name, 'categorical' AS role, 'int' AS data_type, CAST(min(thal) AS DOUBLE) AS min_value, CAST(max(thal) AS DOUBLE) AS max_value, count(DISTINCT thal) AS distinct_count, count(*) - count(thal) AS null_count FROM patient_records
+UNION ALL SELECT 'target' AS column_name, 'label' AS role, 'int' AS data_type, CAST(min(target) AS DOUBLE) AS min_value, CAST(max(target) AS DOUBLE) AS max_value, count(DISTINCT target) AS distinct_count, count(*) - count(target) AS null_count FROM patient_records
+"""
