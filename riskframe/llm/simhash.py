@@ -24,6 +24,7 @@ from riskframe.llm.frames import id_and_text, per_batch, spread_ranges
 from riskframe.session import materialise
 
 BLOCK_ROWS = 16_384
+LEAST_BLOCKS = 32  # so that all cores take part in the search at any size
 
 
 def text_fingerprint(text: str, words: int = 3, seed: int = 42) -> int:
@@ -130,7 +131,7 @@ def _link_block(block: pa.Table, most: int) -> pa.Table:
 
 def _links(codes: DataFrame, most: int, block_rows: int) -> DataFrame:
     """Links that connect all distinct fingerprints of ``codes`` which differ in few bits."""
-    blocks = max(1, -(-codes.count() // block_rows))
+    blocks = max(LEAST_BLOCKS, -(-codes.count() // block_rows))
     signed = gray_rank(F.col("fingerprint")).bitwiseXOR(F.lit(-2**63))  # unsigned order
     placed = materialise(codes.select("fingerprint").repartitionByRange(blocks, signed)
                          .withColumn("block", F.spark_partition_id()), "blocks")
