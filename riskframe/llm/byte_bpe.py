@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import id_and_text, per_batch, spread_ranges, utf8_buffers
+from riskframe.llm.frames import id_and_text, per_batch, slices_by_size, spread_ranges, utf8_buffers
 from riskframe.llm.pretokens import WordCodec, word_hashes
 
 
@@ -162,10 +162,14 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataF
         flat, begin, size = _token_bytes(ranks)
         lists = batch.column(batch.schema.get_field_index(ids_col)).fill_null([])
         ids = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(size[ids])])
-        bounds = ends[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])]
-        decoded = flat[spread_ranges(begin[ids], size[ids])]
-        column = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(decoded)])
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+        decoded, bounds = [np.empty(0, np.uint8)], [np.zeros(1, np.int64)]
+        for a, b in slices_by_size(ends, 500_000):
+            part = ids[ends[a]:ends[b]]
+            decoded.append(flat[spread_ranges(begin[part], size[part])])
+            bounds.append(bounds[-1][-1] + np.concatenate([[0], np.cumsum(size[part])])[ends[a + 1:b + 1] - ends[a]])
+        column = pa.Array.from_buffers(pa.large_binary(), len(lists), [
+            None, pa.py_buffer(np.concatenate(bounds)), pa.py_buffer(np.concatenate(decoded))])
         return batch.append_column("decoded", column.cast(pa.binary()))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes if name != "decoded")
