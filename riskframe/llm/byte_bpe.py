@@ -164,7 +164,7 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataF
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
         decoded, bounds = [np.empty(0, np.uint8)], [np.zeros(1, np.int64)]
-        for a, b in slices_by_size(ends, 500_000):
+        for a, b in slices_by_size(ends, 250_000):
             part = ids[ends[a]:ends[b]]
             decoded.append(flat[spread_ranges(begin[part], size[part])])
             bounds.append(bounds[-1][-1] + np.concatenate([[0], np.cumsum(size[part])])[ends[a + 1:b + 1] - ends[a]])

@@ -110,7 +110,7 @@ class WordCodec:
     """
 
     def __init__(self, encode_words: Callable[[list[bytes], np.ndarray], Sequence[Sequence[int]]],
-                 room: int = 2_000_000):
+                 room: int = 1_000_000):
         self._encode_words = encode_words
         self._room = room
         self._forget()
@@ -137,7 +137,7 @@ class WordCodec:
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
         ids, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for a, b in slices_by_size(bounds, 2_000_000):
+        for a, b in slices_by_size(bounds, 1_000_000):
             low, high = int(bounds[a]), int(bounds[b])
             part, own = np.append(data[low:high], np.zeros(8, np.uint8)), bounds[a:b + 1] - low
             starts = pretoken_starts(part, own)
