@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import free_name, per_batch, utf8_buffers
+from riskframe.llm.frames import free_name, per_batch, slices_by_size, utf8_buffers
 
 UNDETERMINED = "und"
 
@@ -36,9 +36,8 @@ BIN_BITS = 12
 _LETTERS = np.array([c if 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256)], np.uint8)
 
 
-def _trigram_bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _trigram_bins(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin of each run of three bytes, and where each text's runs begin and end."""
-    data, bounds = utf8_buffers(texts)
     byte = _LETTERS[data].astype(np.uint32)
     code = (byte[:-2] << 16 | byte[1:-1] << 8 | byte[2:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - BIN_BITS)
     return code, bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 2)
@@ -69,12 +68,14 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language of each prepared text, and a score from 0 to 1 for how clearly it won."""
-        code, begin, end = _trigram_bins(texts)
-        size = np.maximum(end - begin, 1)
-        margin = {}
-        for k, machine in enumerate(self.machines):
-            sums = np.concatenate([[0.0], np.cumsum(self.weights[:, k][code])])
-            margin[machine] = (sums[end] - sums[begin]) / size + self.offsets[k]
+        data, bounds = utf8_buffers(texts)
+        margins = np.zeros((len(self.machines), len(texts)))
+        for a, b in slices_by_size(bounds, 1_000_000):
+            code, begin, end = _trigram_bins(data[bounds[a]:bounds[b] + 2], bounds[a:b + 1] - bounds[a])
+            for k in range(len(self.machines)):
+                sums = np.concatenate([[0.0], np.cumsum(self.weights[:, k][code])])
+                margins[k, a:b] = (sums[end] - sums[begin]) / np.maximum(end - begin, 1) + self.offsets[k]
+        margin = dict(zip(self.machines, margins))
         names = list(self.families)
         if len(names) > 2:  # one machine per family, against the rest
             rest = np.array([margin[name, ""] for name in names])
@@ -124,7 +125,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        code, begin, end = _trigram_bins(batch.column(0))
+        code, begin, end = _trigram_bins(*utf8_buffers(batch.column(0)))
         shares = [np.bincount(code[a:b], minlength=1 << BIN_BITS) / max(b - a, 1) for a, b in zip(begin, end)]
         return pa.record_batch({"shares": pa.array(shares, pa.list_(pa.float32())), "lang": batch.column(1)})
 
