@@ -214,14 +214,15 @@ def _pairwise_r(df: DataFrame, pairs, columns) -> DataFrame:
     sums = long.groupBy("i").agg(
         F.count("x").cast("double").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
     n = F.col("n")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     r = cxy / F.sqrt(cxx * cyy)
     # Null when undefined (fewer than two rows or a constant column); clamp rounding error.
-    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when(F.col("varies") & (cxx > 0) & (cyy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     names = df.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, feature_a string, feature_b string")
     return names.join(sums.select("i", r.alias("r")), "i", "left").select(

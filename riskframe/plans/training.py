@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskframe import spec
 from riskframe.operators import knn, metrics, sampling, trees
 from riskframe.operators.features import EncoderModel, FeatureEncoder
-from riskframe.session import dataset_dir, read_if_exists
+from riskframe.session import trained_dir, read_if_exists
 from riskframe.sources.tables import read_table, write_table
 
 THREADS = 8
@@ -46,7 +46,7 @@ GRID = {  # in enumeration order: names alphabetical, the last varying fastest
 
 def assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record_id, label, split, fold) for every record, written once and then read back."""
-    path = dataset_dir(spark, data_dir, "assignment")
+    path = trained_dir(spark, data_dir, "assignment")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
@@ -153,7 +153,7 @@ def fit_and_score(family: str, train: DataFrame, test: DataFrame, key: str = spe
 
 
 def _family_dir(spark, data_dir, family: str) -> str:
-    return dataset_dir(spark, data_dir, "models/" + family.lower().replace(" ", "_"))
+    return trained_dir(spark, data_dir, "models/" + family.lower().replace(" ", "_"))
 
 
 # ----------------------------------------------------------------------------- CV and holdout
@@ -166,7 +166,7 @@ def _evaluate(scored: DataFrame, groups: list[str], digits=4) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Five-fold CV of the four families on the training records."""
-    path = dataset_dir(spark, data_dir, "results/cross_validation")
+    path = trained_dir(spark, data_dir, "results/cross_validation")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
@@ -204,7 +204,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, write: bool = True
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set scores of each family fitted on the training records; models are saved."""
-    path = dataset_dir(spark, data_dir, "results/holdout_scores")
+    path = trained_dir(spark, data_dir, "results/holdout_scores")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
@@ -231,7 +231,7 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout metrics of the four families beside their cross-validated accuracy, F1 and recall."""
-    path = dataset_dir(spark, data_dir, "results/comparison")
+    path = trained_dir(spark, data_dir, "results/comparison")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
@@ -271,14 +271,14 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     (``leafCol``) and counted per leaf and outcome in Spark; only those
     per-leaf counts, bounded by the tree size, reach the driver.
     """
-    path = dataset_dir(spark, data_dir, "results/tuning")
+    path = trained_dir(spark, data_dir, "results/tuning")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
     data = labelled(spark, data_dir).where(F.col("split") == "train").persist()
     deep_jobs = list(product(GRID["class_weight"], GRID["criterion"], GRID["min_samples_leaf"],
                              range(5)))
-    base = dataset_dir(spark, data_dir, "tuning_trees")
+    base = trained_dir(spark, data_dir, "tuning_trees")
     # Fill values and levels depend only on the fold: encode each fold's rows once.
     encoded = {}
     for k in range(5):
@@ -339,7 +339,7 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_dir(spark: SparkSession, data_dir: str) -> str:
-    return dataset_dir(spark, data_dir, "models/tuned_tree")
+    return trained_dir(spark, data_dir, "models/tuned_tree")
 
 
 def refit_tuned_tree(spark: SparkSession, data_dir: str, params: dict) -> None:

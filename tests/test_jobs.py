@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe import spec
-from riskframe.plans import intake, jobs, profiles
+from riskframe import session, spec
+from riskframe.plans import intake, jobs, profiles, training
 from riskframe.sources.tables import read_raw_csv
 
 
@@ -79,3 +79,16 @@ def test_clinic_quality_adds_up(spark, small_dir):
     approx = sum(r["missing_pct"] * r["rows"] * len(spec.CLINICAL) / 100.0 for r in per)
     assert abs(approx - total_missing) <= 0.01 * len(spec.CLINICAL) * len(per) + 1
     assert all(0.0 <= r["late_pct"] <= 100.0 for r in per)
+
+
+def test_split_follows_a_growing_table(spark, small_dir, tmp_path):
+    records = spark.read.parquet(f"{small_dir}/patient_records.parquet")
+    path = str(tmp_path / "patient_records.parquet")
+    for share in (records.limit(300), records):
+        share.write.mode("overwrite").parquet(path)
+        assert training.labelled(spark, str(tmp_path)).count() == share.count()
+
+
+def test_interrupted_write_counts_as_nothing(spark, tmp_path):
+    (tmp_path / "saved" / "_temporary").mkdir(parents=True)
+    assert session.read_if_exists(spark, str(tmp_path / "saved")) is None

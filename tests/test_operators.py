@@ -114,3 +114,10 @@ def test_split_quotas_are_exact_and_stable(spark):
     for y in (0, 1):
         sizes = [r["count"] for r in folds if r["label"] == y]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_correlation_is_null_where_shared_rows_are_constant(spark):
+    # Column a varies, but not on the rows where b is present.
+    rows = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (7.3, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    assert profiling.correlation_matrix(df, ["a", "b"]).first()["r"] is None

@@ -42,8 +42,8 @@ def test_missing_and_junk_counts_per_row(spark):
 
 
 # A made-up low-risk request for the test; cases below change one or two fields.
-LOW = dict(age="42", sex="0", cp="1", trestbps="115", chol="190", fbs="0", restecg="0",
-           thalach="175", exang="0", oldpeak="0.0", slope="0", ca="0", thal="1")
+LOW = dict(age="35", sex="1", cp="2", trestbps="108", chol="176", fbs="0", restecg="0",
+           thalach="183", exang="0", oldpeak="0.2", slope="0", ca="0", thal="1")
 
 
 def _requests(spark, rows):
