@@ -1,27 +1,16 @@
-"""Decision trees as node tables.
-
-MLlib grows the trees.  A fitted tree is saved with Spark's own model writer
-and its node table (id, class weights, row count, gain, children, split) is
-read back as data.  From that table this module derives what MLlib does not
-offer directly:
-
-* cutting a tree to a smaller depth or a minimum node size for splitting
-  (a greedy tree grown deeper splits every node exactly as a shallower one
-  would, so a cut tree classifies as a direct fit of those settings would);
-* a scoring expression: the tree compiled into nested ``CASE WHEN`` over the
-  named input columns, evaluated in the JVM with no Python UDF;
-* shape, rules and impurity-based importances.
-
-A tree has at most as many nodes as there are training rows divided by
-the leaf minimum, and MLlib itself keeps it on the driver, so holding the
-node list there is bounded by the tree, not by the data scored with it.
+"""Single decision trees as node lists: cutting, scoring, shape, rules and importances.
+
+A greedy tree grown deeper splits every node exactly as a shallower one would, so a cut tree equals
+a direct fit of those settings.  For scoring, the tree is compiled into nested ``CASE WHEN`` over
+the named input columns, which the JVM evaluates with no Python UDF; that needs its nodes on the
+driver, so a tree meant for scoring should have a depth or leaf limit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,32 +45,20 @@ class Node:
         return 1 if self.probability > 0.5 else 0
 
 
-def read_nodes(spark: SparkSession, model_path: str) -> dict[int, Node]:
-    """Nodes of a saved MLlib decision tree, with their depth."""
-    rows = spark.read.parquet(f"{model_path}/data").collect()
-    by_id = {}
-    for r in rows:
-        split = r["split"]
-        leaf = r["leftChild"] is None or r["leftChild"] < 0
-        thr = None
-        if not leaf:
-            values = list(split["leftCategoriesOrThreshold"])
-            if split["numCategories"] not in (-1, None):
-                raise ValueError("categorical splits are not used by this library")
-            thr = float(values[0])
-        by_id[r["id"]] = Node(
-            id=r["id"], depth=0, stats=[float(x) for x in r["impurityStats"]], raw=int(r["rawCount"]),
-            impurity=float(r["impurity"]), gain=float(r["gain"]),
-            feature=None if leaf else int(split["featureIndex"]), threshold=thr,
-            left=None if leaf else int(r["leftChild"]), right=None if leaf else int(r["rightChild"]))
-    root = min(by_id)
-    stack = [(root, 0)]
-    while stack:
-        i, d = stack.pop()
-        by_id[i].depth = d
-        if not by_id[i].is_leaf:
-            stack += [(by_id[i].left, d + 1), (by_id[i].right, d + 1)]
-    return by_id
+def read_nodes(table: DataFrame) -> dict[int, Node]:
+    """Nodes of one grown tree (see ``growing.grow``), numbered from the root down, left to right."""
+    rows = {r["node"]: r for r in table.collect()}
+    if not rows:
+        raise ValueError("no rows to grow a tree from")
+    order = [next(name for name, r in rows.items() if r["parent"] is None)]
+    for name in order:  # grows while it is read
+        if rows[name]["left"] is not None:
+            order += [rows[name]["left"], rows[name]["right"]]
+    number = {name: i for i, name in enumerate(order)}
+    return {number[name]: Node(
+        id=number[name], depth=r["depth"], stats=[r["n0"] * r["w0"], r["n1"] * r["w1"]], raw=r["n0"] + r["n1"],
+        impurity=r["impurity"], gain=r["gain"] or 0.0, feature=r["input"], threshold=r["threshold"],
+        left=number.get(r["left"]), right=number.get(r["right"])) for name, r in ((n, rows[n]) for n in order)}
 
 
 def root_of(nodes: dict[int, Node]) -> int:
@@ -104,49 +81,10 @@ def cut(nodes: dict[int, Node], max_depth: int | None, min_split: int) -> dict[i
     return out
 
 
-def _parents(nodes: dict[int, Node]) -> dict[int, int]:
-    parent = {}
-    for n in nodes.values():
-        if not n.is_leaf:
-            parent[n.left] = n.id
-            parent[n.right] = n.id
-    return parent
-
-
-def _stops_on(nodes: dict[int, Node], path: list[int], max_depth: int | None, min_split: int) -> int:
-    """First node from the root on ``path`` (root first) that is a leaf of the cut tree."""
-    for i in path:
-        n = nodes[i]
-        if n.is_leaf or (max_depth is not None and n.depth >= max_depth) or n.raw < min_split:
-            return i
-    return path[-1]
-
-
-def path_stop(nodes: dict[int, Node], leaf: int, max_depth: int | None, min_split: int) -> int:
-    """The node where a row that reaches ``leaf`` stops in the cut tree."""
-    return stop_table(nodes, [leaf], [(max_depth, min_split)])[leaf][(max_depth, min_split)]
-
-
-def stop_table(nodes: dict[int, Node], leaves, cuts) -> dict[int, dict]:
-    """For each leaf and each (max_depth, min_split) cut: the node where its rows stop.
-
-    Each leaf's root path is walked once for all cuts.
-    """
-    parent = _parents(nodes)
-    out = {}
-    for leaf in leaves:
-        path = [leaf]
-        while path[-1] in parent:
-            path.append(parent[path[-1]])
-        path.reverse()
-        out[leaf] = {c: _stops_on(nodes, path, c[0], c[1]) for c in cuts}
-    return out
-
-
 def compile_tree(nodes: dict[int, Node], inputs: list[str], value: str = "probability") -> Column:
     """The tree as a nested CASE WHEN over input columns: leaf probability, or leaf id.
 
-    MLlib sends a row left when its value is at most the threshold.
+    A row goes left when its value is at most the threshold.
     """
     def build(i: int) -> Column:
         n = nodes[i]
@@ -166,8 +104,7 @@ def shape(nodes: dict[int, Node]) -> tuple[int, int]:
 def importances(nodes: dict[int, Node], n_inputs: int) -> list[float]:
     """Total weighted impurity decrease per input, normalised to sum to 1 (zeros for a single leaf).
 
-    A split's decrease is its gain (the impurity drop per unit of weight, as
-    MLlib stores it when it picks the split) times the node's weight.
+    A split's decrease is its gain (the impurity drop per unit of weight) times the node's weight.
     """
     acc = [0.0] * n_inputs
     for n in nodes.values():

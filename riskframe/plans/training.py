@@ -4,35 +4,28 @@ The split and fold assignment is computed once per data folder and written
 as a table to the shared work folder; every later step reads that table, so
 all models see the same rows and the lineage of the assignment is cut.
 
-Fits are MLlib jobs.  Independent fits (folds, families, grid cells) are
-submitted from a small pool of driver threads so that several distributed
-jobs run at once on the cluster.
+Independent fits (folds and families) are submitted from a small pool of
+driver threads so that several distributed jobs run at once on the cluster.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import product
 
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
-                                       RandomForestClassifier)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import spec
-from riskframe.operators import knn, metrics, sampling, trees
-from riskframe.operators.features import EncoderModel, FeatureEncoder
-from riskframe.session import trained_dir, read_if_exists
+from riskframe.operators import growing, metrics, sampling
+from riskframe.operators.features import FeatureEncoder
+from riskframe.plans import families
+from riskframe.session import read_if_exists, trained_dir
 from riskframe.sources.tables import read_table, write_table
 
 THREADS = 8
-MAX_BINS = 256
-DEEPEST = 30  # MLlib's depth limit stands in for "no limit"
 
-BASELINE_TREE = dict(criterion="gini", max_depth=4, min_samples_leaf=3, min_samples_split=6)
 GRID = {  # in enumeration order: names alphabetical, the last varying fastest
     "class_weight": ["none", "balanced"],
     "criterion": ["gini", "entropy"],
@@ -64,95 +57,10 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.join(assignment(spark, data_dir).drop("label"), spec.KEY)
 
 
-# ----------------------------------------------------------------------------- families
-
-def _balanced_weight(df: DataFrame) -> DataFrame:
-    """Add a weight column n / (2 * n_class), counted on the rows being fitted."""
-    counts = sampling.outcome_counts(df)
-    n = sum(counts.values())
-    w0 = n / (2.0 * counts[0]) if counts[0] else 0.0
-    w1 = n / (2.0 * counts[1]) if counts[1] else 0.0
-    return df.withColumn("weight", F.when(F.col("label") == 1, F.lit(w1)).otherwise(F.lit(w0)))
-
-
-def _tree_classifier(criterion: str, max_depth: int | None, min_leaf: int,
-                     weighted: bool) -> DecisionTreeClassifier:
-    depth = DEEPEST if max_depth is None else max_depth
-    # Enough memory to aggregate a wide level of a deep tree in one pass.
-    dt = DecisionTreeClassifier(impurity=criterion, maxDepth=depth,
-                                minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=sampling.SEED,
-                                maxMemoryInMB=512, labelCol="label", featuresCol="features")
-    if weighted:
-        dt = dt.setWeightCol("weight")
-    return dt
-
-
-def _probability(df: DataFrame) -> DataFrame:
-    p = vector_to_array(F.col("probability"))[1]
-    return df.withColumn("probability", p).withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
-
-
-def knn_inputs(model: EncoderModel, df: DataFrame, key: str, label: bool = True) -> DataFrame:
-    """Levels and z arrays for nearest-neighbour search; unknown levels marked unseen."""
-    enc = dict(model.encoded_columns())
-    levels, unseen = [], F.lit(0)
-    for c in model.codes:
-        v = F.coalesce(F.col(c).cast("int"), F.lit(model.fills[c]))
-        known = v.isin(*model.levels[c]) if model.levels[c] else F.lit(False)
-        levels.append(F.when(known, v).otherwise(F.lit(knn.UNSEEN)))
-        unseen = unseen + F.when(known, 0).otherwise(1)
-    cols = [F.col(key)]
-    if label:
-        cols.append(F.when(F.col(spec.LABEL) > 0, 1).otherwise(0).alias("label"))
-    return df.select(*cols, F.array(*levels).alias("levels"),
-                     F.array(*[enc[c] for c in model.numeric]).alias("z"), unseen.alias("unseen"))
-
-
-def fit_and_score(family: str, train: DataFrame, test: DataFrame, key: str = spec.KEY,
-                  save_to: str | None = None) -> DataFrame:
-    """Fit a model family on ``train`` and return (key, label, prediction, probability) on ``test``."""
-    scale = family in ("Logistic Regression", "KNN")
-    enc = FeatureEncoder(scale=scale).fit(train)
-    if family == "KNN":
-        ref = knn_inputs(enc, train, key)
-        qry = knn_inputs(enc, test, key).withColumnRenamed(key, "_q")
-        neigh = knn.nearest(ref, qry.select("_q", "levels", "z", "unseen"), query_id="_q", ref_id=key)
-        s = knn.summarise(neigh, query_id="_q", ref_id=key)
-        labels = qry.select("_q", "label")
-        if save_to:
-            enc.save(train.sparkSession, f"{save_to}/encoder")
-            write_table(ref, f"{save_to}/reference")
-        return labels.join(s, "_q").select(F.col("_q").alias(key), "label", "prediction",
-                                           "probability")
-    tr = enc.transform(train, keep=(key,))
-    te = enc.transform(test, keep=(key,))
-    n = tr.count()
-    if family == "Logistic Regression":
-        est = LogisticRegression(regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
-                                 fitIntercept=True, maxIter=1000, tol=1e-10,
-                                 labelCol="label", featuresCol="features")
-    elif family == "Decision Tree":
-        est = _tree_classifier(BASELINE_TREE["criterion"], BASELINE_TREE["max_depth"],
-                               BASELINE_TREE["min_samples_leaf"], False)
-    elif family == "Random Forest":
-        d = len(enc.names())
-        est = RandomForestClassifier(numTrees=100, maxDepth=6, minInstancesPerNode=2,
-                                     featureSubsetStrategy=str(max(1, math.floor(math.sqrt(d)))),
-                                     impurity="gini", bootstrap=True, subsamplingRate=1.0,
-                                     maxBins=MAX_BINS, seed=sampling.SEED,
-                                     labelCol="label", featuresCol="features")
-    else:
-        raise ValueError(f"unknown model family {family!r}")
-    model = est.fit(tr)
-    if save_to:
-        model.write().overwrite().save(f"{save_to}/model")
-        enc.save(train.sparkSession, f"{save_to}/encoder")
-    scored = _probability(model.transform(te))
-    return scored.select(key, "label", F.col("prediction").cast("int"), "probability")
-
-
-def _family_dir(spark, data_dir, family: str) -> str:
+# ----------------------------------------------------------------------------- models
+
+def family_dir(spark: SparkSession, data_dir: str, family: str) -> str:
+    """Where the model of a family that was fitted on the training records is saved."""
     return trained_dir(spark, data_dir, "models/" + family.lower().replace(" ", "_"))
 
 
@@ -177,7 +85,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, write: bool = True
         fam, k = job
         train = data.where(F.col("fold") != k)
         test = data.where(F.col("fold") == k)
-        scored = fit_and_score(fam, train, test)
+        scored = families.fit(fam, train).score(test)
         return _evaluate(scored.withColumn("model", F.lit(fam)).withColumn("fold", F.lit(k)),
                          ["model", "fold"]).collect()
 
@@ -214,7 +122,9 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def one(fam):
         # The fit runs here; the scored test rows stay a lazy DataFrame.
-        scored = fit_and_score(fam, train, test, save_to=_family_dir(spark, data_dir, fam))
+        model = families.fit(fam, train)
+        model.save(spark, family_dir(spark, data_dir, fam))
+        scored = model.score(test)
         return scored.select(F.lit(fam).alias("model"), spec.KEY, "label", "prediction",
                              "probability")
 
@@ -254,78 +164,59 @@ def grid_candidates() -> list[dict]:
     return [dict(zip(names, values)) for values in product(*[GRID[n] for n in names])]
 
 
-def _f1(tp: float, fp: float, fn: float) -> float:
-    den = 2 * tp + fp + fn
-    return 2 * tp / den if den else 0.0
+def _cut_scores(nodes: DataFrame) -> DataFrame:
+    """Class-1 F1 on the held-out rows of every tree, for each depth limit and split minimum of the grid.
+
+    A held-out row stops at the first node that is a leaf, lies at the depth limit or has fewer rows
+    than the split minimum.  So each node adds its held-out rows to the cuts that stop at it and not
+    at its parent.
+    """
+    cuts = F.explode(F.array(*[F.struct(F.lit(d).cast("int").alias("max_depth"), F.lit(m).alias("min_samples_split"))
+                               for d, m in product(GRID["max_depth"], GRID["min_samples_split"])]))
+    limit = F.coalesce("cut.max_depth", F.lit(2 ** 31 - 1))
+    minimum = F.col("cut.min_samples_split")
+    stops = F.col("input").isNull() | (F.col("depth") >= limit) | (F.col("n0") + F.col("n1") < minimum)
+    entered = F.col("parent").isNull() | ((F.col("depth") <= limit) & (F.col("parent_rows") >= minimum))
+    one = F.col("n1") * F.col("w1")
+    positive = one / (F.col("n0") * F.col("w0") + one) > 0.5
+    sums = nodes.withColumn("cut", cuts).where(stops & entered).groupBy("part", "growth", "cut").agg(
+        F.sum(F.when(positive, F.col("held1")).otherwise(0)).alias("tp"),
+        F.sum(F.when(positive, F.col("held0")).otherwise(F.col("held1"))).alias("wrong"))
+    return sums.select("part", "growth", "cut.*",
+                       F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("wrong")), F.lit(0.0)).alias("f1"))
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold mean class-1 F1 of all 288 tree settings, ranked; the winner is refitted and saved.
 
-    A greedy tree grown without a depth limit splits each node exactly as a
-    shallower tree with the same leaf minimum would, and a node with fewer
-    rows than the split minimum simply stays a leaf.  So one deep MLlib fit
-    per (class weighting, criterion, leaf minimum, fold) - 80 fits instead of
-    1,440 - gives every depth and split-minimum candidate by cutting its node
-    table.  Held-out rows are routed through each deep tree by MLlib
-    (``leafCol``) and counted per leaf and outcome in Spark; only those
-    per-leaf counts, bounded by the tree size, reach the driver.
+    A greedy tree grown without a depth limit splits each node exactly as a shallower tree with the
+    same leaf minimum would.  So one full tree per class weighting, criterion, leaf minimum and fold
+    gives every depth and split minimum.  All 80 trees are grown together, and their node tables stay
+    in Spark; only the scores of the grid reach the driver.
     """
     path = trained_dir(spark, data_dir, "results/tuning")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
     data = labelled(spark, data_dir).where(F.col("split") == "train").persist()
-    deep_jobs = list(product(GRID["class_weight"], GRID["criterion"], GRID["min_samples_leaf"],
-                             range(5)))
-    base = trained_dir(spark, data_dir, "tuning_trees")
-    # Fill values and levels depend only on the fold: encode each fold's rows once.
-    encoded = {}
+    folds = []
     for k in range(5):
         enc = FeatureEncoder(scale=False).fit(data.where(F.col("fold") != k))
-        tr = enc.transform(data.where(F.col("fold") != k), keep=(spec.KEY,)).persist()
-        encoded[k] = (tr, _balanced_weight(tr).persist(),
-                      enc.transform(data.where(F.col("fold") == k), keep=(spec.KEY,)).persist())
-
-    def one(job):
-        weighting, criterion, leaf, k = job
-        plain, weighted, te = encoded[k]
-        tr = weighted if weighting == "balanced" else plain
-        model = _tree_classifier(criterion, None, leaf, weighting == "balanced").fit(tr)
-        mpath = f"{base}/{weighting}_{criterion}_{leaf}_{k}"
-        model.write().overwrite().save(mpath)
-        nodes = trees.read_nodes(spark, mpath)
-        leaf_ids = sorted(i for i, n in nodes.items() if n.is_leaf)
-        counts = (model.setLeafCol("leaf").transform(te)
-                  .groupBy("leaf").agg(F.count_if(F.col("label") == 1).alias("pos"),
-                                       F.count_if(F.col("label") == 0).alias("neg")).collect())
-        cuts = [(d, m) for d in GRID["max_depth"] for m in GRID["min_samples_split"]]
-        stops = trees.stop_table(nodes, [leaf_ids[int(r["leaf"])] for r in counts], cuts)
-        out = {}
-        for depth, split in cuts:
-            tp = fp = fn = 0
-            for r in counts:
-                stop = stops[leaf_ids[int(r["leaf"])]][(depth, split)]
-                if nodes[stop].prediction == 1:
-                    tp += r["pos"]
-                    fp += r["neg"]
-                else:
-                    fn += r["pos"]
-            out[(depth, split)] = _f1(tp, fp, fn)
-        return job, out
-
-    with ThreadPoolExecutor(THREADS) as pool:
-        results = dict(pool.map(one, deep_jobs))
-    for frames in encoded.values():
-        for f in frames:
-            f.unpersist()
+        folds.append(families.tree_rows(enc, data, part=k, held_out=F.col("fold") == k))
+    trios = list(product(GRID["class_weight"], GRID["criterion"], GRID["min_samples_leaf"]))
+    grown = growing.grow(reduce(DataFrame.unionByName, folds),
+                         [growing.Growth(criterion, weight == "balanced", leaf) for weight, criterion, leaf in trios],
+                         len(spec.NUMERIC))
+    f1 = {(trios[r["growth"]], r["max_depth"], r["min_samples_split"], r["part"]): r["f1"]
+          for r in _cut_scores(grown).collect()}
     data.unpersist()
     rows = []
     for idx, cand in enumerate(grid_candidates()):
-        f1s = [results[(cand["class_weight"], cand["criterion"], cand["min_samples_leaf"], k)]
-               [(cand["max_depth"], cand["min_samples_split"])] for k in range(5)]
+        trio = (cand["class_weight"], cand["criterion"], cand["min_samples_leaf"])
+        # A fold without training rows has no tree and scores 0.
+        mean = sum(f1.get((trio, cand["max_depth"], cand["min_samples_split"], k), 0.0) for k in range(5)) / 5.0
         rows.append((cand["criterion"], cand["max_depth"], cand["min_samples_split"],
-                     cand["min_samples_leaf"], cand["class_weight"], sum(f1s) / 5.0, idx))
+                     cand["min_samples_leaf"], cand["class_weight"], mean, idx))
     table = spark.createDataFrame(
         rows, "criterion string, max_depth int, min_samples_split int, min_samples_leaf int, "
               "class_weight string, mean_f1 double, _idx int")
@@ -344,85 +235,23 @@ def tuned_dir(spark: SparkSession, data_dir: str) -> str:
 
 def refit_tuned_tree(spark: SparkSession, data_dir: str, params: dict) -> None:
     """Refit the chosen settings on all training records and save the scoring model."""
-    data = labelled(spark, data_dir)
-    train = data.where(F.col("split") == "train")
-    enc = FeatureEncoder(scale=False).fit(train)
-    tr = enc.transform(train, keep=(spec.KEY,))
-    weighted = params["class_weight"] == "balanced"
-    if weighted:
-        tr = _balanced_weight(tr)
-    model = _tree_classifier(params["criterion"], params["max_depth"], params["min_samples_leaf"],
-                             weighted).fit(tr)
-    out = tuned_dir(spark, data_dir)
-    model.write().overwrite().save(f"{out}/mllib")
-    nodes = trees.cut(trees.read_nodes(spark, f"{out}/mllib"), params["max_depth"],
-                      params["min_samples_split"])
-    save_tree(spark, out, nodes, enc, params, tr.count())
-
-
-def save_tree(spark: SparkSession, path: str, nodes: dict, enc: EncoderModel, params: dict,
-              n_train: int) -> None:
-    rows = [(n.id, n.depth, n.stats, n.raw, n.impurity, n.gain, n.feature, n.threshold, n.left,
-             n.right) for n in nodes.values()]
-    spark.createDataFrame(rows, "id int, depth int, stats array<double>, raw long, impurity double, "
-                                "gain double, feature int, threshold double, left int, right int"
-                          ).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
-    enc.save(spark, f"{path}/encoder")
-    meta = dict(params, n_train=n_train, seed=sampling.SEED)
-    spark.createDataFrame([(json.dumps(meta),)], "params string").coalesce(1).write.mode(
-        "overwrite").json(f"{path}/params")
-
-
-class SavedTree:
-    """A saved decision tree: node table, encoder and parameters."""
-
-    def __init__(self, nodes: dict, encoder: EncoderModel, params: dict):
-        self.nodes = nodes
-        self.encoder = encoder
-        self.params = params
-
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> "SavedTree":
-        saved = read_if_exists(spark, f"{path}/nodes")
-        if saved is None:
-            raise FileNotFoundError(f"no saved model at {path}")
-        nodes = {}
-        for r in saved.collect():
-            nodes[r["id"]] = trees.Node(r["id"], r["depth"], list(r["stats"]), r["raw"], r["impurity"],
-                                        r["gain"], r["feature"], r["threshold"], r["left"], r["right"])
-        enc = EncoderModel.load(spark, f"{path}/encoder")
-        params = json.loads(spark.read.schema("params string").json(f"{path}/params").first()[0])
-        return SavedTree(nodes, enc, params)
-
-    def probability(self) -> tuple[Column, list[Column]]:
-        """(class-1 probability expression, the encoded input columns it reads).
-
-        The encoded inputs are computed from the raw feature columns in one
-        projection and the tree reads them in the next, as one JVM-side
-        expression.
-        """
-        enc = self.encoder.encoded_columns()
-        names = [n for n, _ in enc]
-        expr = trees.compile_tree(self.nodes, [f"_in_{n}" for n in names])
-        return expr, [e.alias(f"_in_{n}") for n, e in enc]
-
-    def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Add probability_1 and prediction to ``df`` (raw feature columns in place)."""
-        expr, inputs = self.probability()
-        staged = df.select(*keep, *inputs)
-        return staged.select(*keep, expr.cast("double").alias("probability_1")).withColumn(
-            "prediction", F.when(F.col("probability_1") > 0.5, 1).otherwise(0))
-
-
-def tuned_tree(spark: SparkSession, data_dir: str, train_if_missing: bool = True) -> SavedTree:
-    """The saved tuned tree of a data folder; tuned first when ``train_if_missing``."""
-    path = tuned_dir(spark, data_dir)
-    if read_if_exists(spark, f"{path}/nodes") is None:
-        if not train_if_missing:
-            raise FileNotFoundError(f"no saved model at {path}")
-        # Tuning saves the winner; if the ranking was kept from an earlier run
-        # but the model was not, refit the rank-1 settings.
+    train = labelled(spark, data_dir).where(F.col("split") == "train")
+    families.fit_tree(train, params).save(spark, tuned_dir(spark, data_dir))
+
+
+def tuned_tree(spark: SparkSession, data_dir: str) -> families.TreeModel:
+    """The saved tuned tree of a data folder; a missing one is an error (``tune_decision_tree`` makes it)."""
+    return families.TreeModel.load(spark, tuned_dir(spark, data_dir))
+
+
+def chosen_tree(spark: SparkSession, data_dir: str) -> families.TreeModel:
+    """The tuned tree for reports on model selection: tuned now unless these records have one."""
+    try:
+        return tuned_tree(spark, data_dir)
+    except FileNotFoundError:
         best = tune_decision_tree(spark, data_dir).where(F.col("rank") == 1).first()
-        if read_if_exists(spark, f"{path}/nodes") is None:
-            refit_tuned_tree(spark, data_dir, best.asDict())
-    return SavedTree.load(spark, path)
+    try:
+        return tuned_tree(spark, data_dir)
+    except FileNotFoundError:  # a run that stopped between the ranking and the refit
+        refit_tuned_tree(spark, data_dir, best.asDict())
+        return tuned_tree(spark, data_dir)

@@ -43,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Layout version of saved outputs; raised whenever a saved table or model changes meaning,
 # so outputs written by an older layout are never read back.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def dataset_dir(spark: SparkSession, source: str, purpose: str) -> str:

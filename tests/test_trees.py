@@ -1,62 +1,127 @@
-"""Node tables of MLlib trees: compiled scoring, leaf routing, cuts and importances."""
+"""Grown trees against a tree grown by brute force, and what is derived from their nodes."""
 
+import math
 import random
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskframe.operators import trees
-from riskframe.session import work_dir
+from riskframe.operators import growing, trees
 
+N_NUMERIC = 2
 
-@pytest.fixture(scope="module")
-def fitted(spark):
-    rnd = random.Random(11)
+
+def _rows(n=220, seed=11):
+    rnd = random.Random(seed)
     rows = []
-    for i in range(600):
-        a, b, c = rnd.random(), rnd.random(), rnd.randint(0, 1)
-        y = 1 if (a > 0.6 and c == 1) or (b < 0.2) or rnd.random() < 0.1 else 0
-        rows.append((i, a, b, float(c), y))
-    df = spark.createDataFrame(rows, "id long, a double, b double, c double, label int")
-    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
-    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=2, maxBins=64, seed=1).fit(data)
-    path = f"{work_dir(spark)}/test-tree"
-    model.write().overwrite().save(path)
-    return data, model, trees.read_nodes(spark, path)
-
-
-def test_compiled_expression_matches_mllib(fitted):
-    data, model, nodes = fitted
-    expr = trees.compile_tree(nodes, ["a", "b", "c"])
-    out = model.transform(data).select(
-        "id", vector_to_array("probability")[1].alias("p_mllib"), expr.alias("p_ours")).collect()
-    assert all(abs(r["p_mllib"] - r["p_ours"]) < 1e-12 for r in out)
-
-
-def test_leaf_index_is_the_position_among_leaves_by_id(fitted):
-    data, model, nodes = fitted
-    leaf_ids = sorted(i for i, n in nodes.items() if n.is_leaf)
-    expr = trees.compile_tree(nodes, ["a", "b", "c"], value="id")
-    out = model.setLeafCol("leaf").transform(data).select("leaf", expr.alias("node")).collect()
-    assert all(leaf_ids[int(r["leaf"])] == r["node"] for r in out)
-
-
-def test_cut_tree_respects_depth_and_split_minimum(fitted):
-    _, _, nodes = fitted
-    cut = trees.cut(nodes, max_depth=2, min_split=50)
-    depth, leaves = trees.shape(cut)
-    assert depth <= 2 and leaves <= 4
-    assert all(n.raw >= 50 for n in cut.values() if not n.is_leaf)
-    for leaf in (i for i, n in nodes.items() if n.is_leaf):
-        stop = trees.path_stop(nodes, leaf, 2, 50)
-        assert stop in cut and cut[stop].is_leaf
-
-
-def test_importances_sum_to_one(fitted):
-    _, model, nodes = fitted
-    imp = trees.importances(nodes, 3)
-    assert abs(sum(imp) - 1.0) < 1e-9
-    assert all(abs(x - y) < 1e-9 for x, y in zip(imp, model.featureImportances.toArray()))
+    for _ in range(n):
+        a, b, c = rnd.randrange(40) / 4, rnd.randrange(7), rnd.randint(0, 1)
+        rows.append(([float(a), float(b), float(c)], int((a > 6 and c == 1) or b < 2 or rnd.random() < 0.15)))
+    return rows
+
+
+def _impurity(criterion, zero, one):
+    shares = [k / (zero + one) for k in (zero, one)]
+    if criterion == "entropy":
+        return -sum(p * math.log2(p) for p in shares if p)
+    return 1 - sum(p * p for p in shares)
+
+
+def _brute(rows, growth, max_depth, min_split):
+    """{path of (input, threshold, side): (outcome-0 rows, outcome-1 rows)} of the leaves."""
+    total = [sum(y == k for _, y in rows) for k in (0, 1)]
+    w = [len(rows) / (2 * t) for t in total] if growth.balanced else [1.0, 1.0]
+
+    def impure(part):
+        zero, one = (w[k] * sum(y == k for _, y in part) for k in (0, 1))
+        return zero + one, _impurity(growth.criterion, zero, one)
+
+    def split(part, path):
+        labels = {y for _, y in part}
+        best = None
+        if len(labels) > 1 and len(part) >= min_split and (max_depth is None or len(path) < max_depth):
+            size, here = impure(part)
+            for i in range(3):
+                values = sorted({x[i] for x, _ in part})
+                for t in [(u + v) / 2 for u, v in zip(values, values[1:])]:
+                    left, right = [r for r in part if r[0][i] <= t], [r for r in part if r[0][i] > t]
+                    if min(len(left), len(right)) < growth.min_samples_leaf:
+                        continue
+                    (wl, il), (wr, ir) = impure(left), impure(right)
+                    choice = (round(here - wl / size * il - wr / size * ir, 12), -i, -t)
+                    if best is None or choice > best[0]:
+                        best = (choice, left, right)
+        if best is None:
+            return {path: tuple(sum(y == k for _, y in part) for k in (0, 1))}
+        (_, i, t), left, right = best
+        return split(left, path + ((-i, -t, "left"),)) | split(right, path + ((-i, -t, "right"),))
+
+    return split(rows, ())
+
+
+def _leaves(nodes):
+    out = {}
+
+    def walk(i, path):
+        n = nodes[i]
+        if n.is_leaf:
+            out[path] = (n.raw, n.probability)
+        else:
+            walk(n.left, path + ((n.feature, n.threshold, "left"),))
+            walk(n.right, path + ((n.feature, n.threshold, "right"),))
+
+    walk(0, ())
+    return out
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    return spark.createDataFrame([(0, False, y, x) for x, y in _rows()],
+                                 "part int, held_out boolean, label int, x array<double>")
+
+
+GROWTHS = [growing.Growth("gini", False, 1), growing.Growth("entropy", True, 4), growing.Growth("gini", True, 2)]
+
+
+@pytest.mark.parametrize("max_depth,min_split", [(None, 2), (3, 20)])
+def test_grown_trees_equal_brute_force(table, max_depth, min_split):
+    grown = growing.grow(table, GROWTHS, N_NUMERIC, max_depth, min_split).persist()
+    for i, growth in enumerate(GROWTHS):
+        got = _leaves(trees.read_nodes(grown.where(F.col("growth") == i)))
+        want = _brute(_rows(), growth, max_depth, min_split)
+        assert {path: rows for path, (rows, _) in got.items()} == {path: sum(n) for path, n in want.items()}
+        if not growth.balanced:
+            assert all(math.isclose(got[path][1], one / (zero + one)) for path, (zero, one) in want.items())
+
+
+def test_held_out_rows_are_counted_but_not_fitted(spark, table):
+    held = table.withColumn("held_out", F.lit(True)).withColumn("label", F.lit(1))
+    alone = growing.grow(table, GROWTHS[:1], N_NUMERIC, 3)
+    both = growing.grow(table.unionByName(held), GROWTHS[:1], N_NUMERIC, 3)
+    columns = ["node", "n0", "n1", "input", "threshold"]
+    assert sorted(both.select(columns).collect()) == sorted(alone.select(columns).collect())
+    assert both.where((F.col("held1") != F.col("n0") + F.col("n1")) | (F.col("held0") != 0)).isEmpty()
+
+
+def test_compiled_expression_gives_leaf_shares(table):
+    nodes = trees.read_nodes(growing.grow(table, GROWTHS[:1], N_NUMERIC, 4))
+    inputs = table.select("label", *[F.col("x")[i].alias(f"i{i}") for i in range(3)])
+    scored = inputs.select("label", trees.compile_tree(nodes, ["i0", "i1", "i2"]).alias("p"))
+    for r in scored.groupBy("p").agg(F.avg("label").alias("share")).collect():
+        assert math.isclose(r["p"], r["share"], abs_tol=1e-12)
+
+
+def test_deeper_tree_cut_equals_shallow_tree(table):
+    deep = trees.read_nodes(growing.grow(table, GROWTHS[1:2], N_NUMERIC))
+    shallow = trees.read_nodes(growing.grow(table, GROWTHS[1:2], N_NUMERIC, 3, 30))
+    assert _leaves(trees.cut(deep, 3, 30)) == _leaves(shallow)
+
+
+def test_importances_sum_to_one(table):
+    nodes = trees.read_nodes(growing.grow(table, GROWTHS[:1], N_NUMERIC, 4))
+    assert math.isclose(sum(trees.importances(nodes, 3)), 1.0)
+
+
+def test_no_rows_grow_no_tree(table):
+    with pytest.raises(ValueError, match="no rows"):
+        trees.read_nodes(growing.grow(table.limit(0), GROWTHS[:1], N_NUMERIC))
