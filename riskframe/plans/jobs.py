@@ -2,96 +2,75 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import spec
 from riskframe.functions.values import binary_outcome
 from riskframe.operators import cleaning, profiling
-from riskframe.session import dataset_dir
-from riskframe.sources.tables import read_table, spread
+from riskframe.session import dataset_dir, materialise
+from riskframe.sources.tables import read_raw_csv, read_report, read_table, spread
+
+_log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "section string, column_name string, metric string, value double"
+INTAKE_KEYS = {"form_id": "bigint", "clinic_id": "bigint", "exam_ts": "timestamp", "received_at": "timestamp"}
+INTAKE_COLUMNS = (*INTAKE_KEYS, "source_file", *spec.CLINICAL, "notes")
 
 
 def clean_intake(df: DataFrame) -> tuple[DataFrame, dict, DataFrame]:
-    """Parse, drop exact repeats and fill gaps; returns (clean table, fill values, parsed rows).
+    """Parse, drop exact repeats and fill gaps; returns (clean table, fill values, parsed distinct rows).
 
-    Repeats are removed on the parsed values, nulls equal; ``dropDuplicates``
-    keeps one buffer per distinct row, so a row repeated a billion times costs
-    the same as one.
+    Repeats are removed on the parsed values, nulls equal; ``dropDuplicates`` keeps one buffer per
+    distinct row, so a row repeated a billion times costs the same as one.  The distinct rows are
+    written once, and everything that follows reads them from there.
     """
     df = cleaning.require_columns(df)
     parsed = cleaning.parse_intake(df, with_counts=False)
-    kept = parsed.dropDuplicates(parsed.columns)
+    kept = materialise(parsed.dropDuplicates(parsed.columns), "parsed-intake")
     fills = cleaning.fill_values(kept, spec.NUMERIC, spec.CODES + (spec.LABEL,))
-    clean = cleaning.apply_fill(kept, fills, binarise_label=True)
-    return clean, fills, parsed
-
-
-def quality_report(raw: DataFrame, parsed: DataFrame, kept_clean: DataFrame, fills: dict) -> DataFrame:
-    """Long-form audit of one cleaning run: shapes, repeats, nulls, fills, classes, column ranges."""
-    spark = raw.sparkSession
-    rows_raw = raw.agg(F.count(F.lit(1)).alias("v"))
-    distinct = parsed.dropDuplicates(parsed.columns)
-    shape = rows_raw.select(
-        F.lit("shape").alias("section"), F.lit("*").alias("column_name"),
-        F.lit("rows_raw").alias("metric"), F.col("v").cast("double").alias("value"))
-    shape = shape.unionByName(spark.createDataFrame(
-        [("shape", "*", "columns_raw", float(len(raw.columns)))], REPORT_SCHEMA))
-    clean_stats = kept_clean.agg(
-        F.count(F.lit(1)).alias("rows_clean"),
-        *[F.min(c).cast("double").alias(f"min_{c}") for c in spec.CLINICAL],
-        *[F.max(c).cast("double").alias(f"max_{c}") for c in spec.CLINICAL],
-        *[F.count_distinct(c).cast("double").alias(f"distinct_{c}") for c in spec.CLINICAL])
-    nulls = distinct.agg(F.count(F.lit(1)).alias("kept"),
-                         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.CLINICAL])
-    raw_n = rows_raw.first()["v"]
-    cs = clean_stats.first()
-    ns = nulls.first()
-    labels = kept_clean.groupBy(spec.LABEL).count().collect()
-    counts = {int(r[spec.LABEL]): int(r["count"]) for r in labels}
-    rows = [("shape", "*", "rows_clean", float(cs["rows_clean"])),
-            ("cleaning", "*", "duplicates_found", float(raw_n - ns["kept"])),
-            ("cleaning", "*", "duplicates_removed", float(raw_n - ns["kept"]))]
-    for c in spec.CLINICAL:
-        rows.append(("cleaning", c, "nulls_before_fill", float(ns[f"null_{c}"])))
-        rows.append(("cleaning", c, "fill_value", float(fills[c])))
-    total = cs["rows_clean"]
-    for k in (0, 1):
-        n = counts.get(k, 0)
-        rows.append(("label", str(k), "count", float(n)))
-        rows.append(("label", str(k), "percent", float(n)))
-    for c in spec.CLINICAL:
-        rows.append(("columns", c, "min", cs[f"min_{c}"]))
-        rows.append(("columns", c, "max", cs[f"max_{c}"]))
-        rows.append(("columns", c, "distinct", cs[f"distinct_{c}"]))
-    small = spark.createDataFrame(rows, REPORT_SCHEMA)
-    # Percentages are rounded by Spark, half away from zero, like every other report.
-    small = small.withColumn("value", F.when(
-        (F.col("section") == "label") & (F.col("metric") == "percent"),
-        F.round(F.try_divide(100.0 * F.col("value"), F.lit(float(total))), 2)
-    ).otherwise(F.col("value")))
-    return shape.select(*small.columns).unionByName(small)
+    return cleaning.apply_fill(kept, fills, binarise_label=True), fills, kept
 
 
-def intake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = spread(read_table(spark, data_dir, "intake_forms"))
-    clean, fills, parsed = clean_intake(raw)
-    return quality_report(raw, parsed, clean, fills)
+def quality_report(raw: DataFrame, kept: DataFrame, clean: DataFrame, fills: dict) -> DataFrame:
+    """Long-form audit of one cleaning run: shapes, repeats, nulls, fills, classes, column ranges.
+
+    ``kept`` holds the parsed rows without repeats, ``clean`` the same rows after filling.
+    """
+    n_raw = raw.count()
+    nulls = kept.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.CLINICAL]).first()
+    stats = clean.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(spec.LABEL) == 1).alias("positives"),
+                      *[F.struct(F.min(c).cast("double"), F.max(c).cast("double"),
+                                 F.count_distinct(c).cast("double")).alias(c) for c in spec.CLINICAL]).first()
+    n_clean = stats["rows"]
+    repeats = float(n_raw - n_clean)
+    rows = [("shape", "*", "rows_raw", float(n_raw)), ("shape", "*", "columns_raw", float(len(raw.columns))),
+            ("shape", "*", "rows_clean", float(n_clean)),
+            ("cleaning", "*", "duplicates_found", repeats), ("cleaning", "*", "duplicates_removed", repeats)]
+    for c in spec.CLINICAL:
+        fill = fills[c]
+        rows += [("cleaning", c, "nulls_before_fill", float(nulls[c])),
+                 ("cleaning", c, "fill_value", None if fill is None else float(fill))]
+        rows += [("columns", c, metric, value) for metric, value in zip(("min", "max", "distinct"), stats[c])]
+    for label, count in (("0", n_clean - stats["positives"]), ("1", stats["positives"])):
+        rows += [("label", label, "count", float(count)), ("label", label, "percent", float(count))]
+    table = raw.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+    # Percentages are rounded by Spark, half away from zero, like every other report.
+    percent = F.round(F.try_divide(100.0 * F.col("value"), F.lit(float(n_clean))), 2)
+    return table.withColumn("value", F.when(F.col("metric") == "percent", percent).otherwise(F.col("value")))
 
 
 def preprocess_intake(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean intake table (Parquet, replacing an earlier one) and its JSON quality report.
 
-    The clean table is written first to a staging folder and then the report
-    next to it; a rerun overwrites both, so a stopped run leaves nothing that
-    a rerun would not replace.
+    The table is written first, then the report next to it.  A rerun replaces both.
     """
-    clean, fills, parsed = clean_intake(raw)
+    clean, fills, kept = clean_intake(raw)
     clean.write.mode("overwrite").parquet(f"{out_dir}/processed")
     written = spark.read.parquet(f"{out_dir}/processed")
-    report = quality_report(raw, parsed, written, fills)
+    report = quality_report(raw, kept, written, fills)
     report.coalesce(1).write.mode("overwrite").json(f"{out_dir}/quality_report")
     return written
 
@@ -99,10 +78,29 @@ def preprocess_intake(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
 def preprocess_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the intake uploads of a data folder into the work folder and return the clean table."""
     raw = spread(read_table(spark, data_dir, "intake_forms"))
-    out = dataset_dir(spark, data_dir, "intake")
-    written = preprocess_intake(spark, raw, out)
-    cols = ["form_id", "clinic_id", "exam_ts", "received_at", "source_file", *spec.CLINICAL, "notes"]
-    return written.select(*cols)
+    return preprocess_intake(spark, raw, dataset_dir(spark, data_dir, "intake")).select(*INTAKE_COLUMNS)
+
+
+def intake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the intake uploads and return the report that was written next to the clean table."""
+    out = dataset_dir(spark, data_dir, "intake_audit")
+    preprocess_intake(spark, spread(read_table(spark, data_dir, "intake_forms")), out)
+    return read_report(spark, f"{out}/quality_report", REPORT_SCHEMA)
+
+
+def preprocess_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Clean CSV uploads as ``preprocess_intake`` does the intake table.
+
+    An absent path, input without data rows and missing clinical columns are errors.  Columns beyond
+    the clinical ones are kept and named in a warning.
+    """
+    raw = read_raw_csv(spark, path)
+    extra = [name for name, status, _ in cleaning.schema_check(raw.columns) if status == "extra"]
+    if extra:
+        _log.warning("columns beyond the clinical ones are kept: %s", ", ".join(extra))
+    kinds = {name: kind for name, kind in INTAKE_KEYS.items() if name in raw.columns}
+    typed = cleaning.require_columns(raw).withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    return preprocess_intake(spark, typed, out_dir)
 
 
 PROFILES = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("clinics", "intake_forms", "patient_records", "score_requests", "model_predictions")
 
@@ -45,19 +46,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed UTF-8 CSV with every value as text, header names trimmed and lower-cased.
+    """Read headed UTF-8 CSV uploads with every value as text, header names trimmed and lower-cased.
 
-    Spark drops a byte-order mark itself.  Two headers that normalise to the
-    same name are an error.
+    Quoted values may hold commas, doubled quotes and line breaks, so each file is read by one task.
+    An empty field is null.  Input without data rows, two headers that normalise to the same name,
+    and files of one folder whose headers differ are errors.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    names = [c.strip().lower() for c in df.columns]
+    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+          .option("escape", '"').option("enforceSchema", False).csv(path))
+    names = [c.lstrip("\ufeff").strip().lower() for c in df.columns]
     seen = set()
     for n in names:
         if n in seen:
             raise ValueError(f"two columns normalise to the same name: {n!r}")
         seen.add(n)
-    return df.toDF(*names)
+    if not names or df.isEmpty():
+        raise ValueError(f"no data rows in {path}")
+    df = df.toDF(*names)
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in names])
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

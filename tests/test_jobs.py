@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe import session, spec
 from riskframe.plans import intake, jobs, profiles, training
-from riskframe.sources.tables import read_raw_csv
+from riskframe.sources.tables import read_raw_csv, read_report
 
 
 def test_raw_csv_drops_bom_and_normalises_headers(spark):
@@ -92,3 +92,29 @@ def test_split_follows_a_growing_table(spark, small_dir, tmp_path):
 def test_interrupted_write_counts_as_nothing(spark, tmp_path):
     (tmp_path / "saved" / "_temporary").mkdir(parents=True)
     assert session.read_if_exists(spark, str(tmp_path / "saved")) is None
+
+
+def test_report_is_written_next_to_the_clean_table(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/intake_forms.parquet")
+    out = str(tmp_path / "intake")
+    for rows in (raw, raw.limit(200)):  # a rerun replaces both
+        clean = jobs.preprocess_intake(spark, rows, out)
+        report = read_report(spark, f"{out}/quality_report", jobs.REPORT_SCHEMA)
+        assert report.where("metric = 'rows_clean'").first()["value"] == clean.count()
+        assert report.where("metric = 'rows_raw'").first()["value"] == rows.count()
+        assert clean.where(" OR ".join(f"{c} IS NULL" for c in spec.CLINICAL)).isEmpty()
+
+
+def test_csv_values_arrive_unchanged(spark, tmp_path):
+    # A made-up upload: commas, quotes and a line break inside a value, and an empty one.
+    text = '\ufeffNotes , Age\n"a, ""b""\nc",63\n,\n'
+    (tmp_path / "up.csv").write_text(text, encoding="utf-8")
+    got = read_raw_csv(spark, str(tmp_path / "up.csv"))
+    assert [tuple(r) for r in got.select("notes", "age").collect()] == [('a, "b"\nc', "63"), (None, None)]
+
+
+@pytest.mark.parametrize("content", ["", "age,sex\n"])
+def test_csv_without_data_rows_is_an_error(spark, tmp_path, content):
+    (tmp_path / "up.csv").write_text(content)
+    with pytest.raises(ValueError, match="no data rows"):
+        read_raw_csv(spark, str(tmp_path / "up.csv"))
