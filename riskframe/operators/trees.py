@@ -114,6 +114,21 @@ def importances(nodes: dict[int, Node], n_inputs: int) -> list[float]:
     return [a / total for a in acc] if total > 0 else [0.0] * n_inputs
 
 
+def leaf_paths(nodes: dict[int, Node], names: list[str]) -> list[tuple[int, list[str]]]:
+    """(leaf id, its tests from the root) for every leaf, left to right; thresholds in full precision."""
+    out = []
+    stack: list[tuple[int, list[str]]] = [(root_of(nodes), [])]
+    while stack:
+        i, tests = stack.pop()
+        n = nodes[i]
+        if n.is_leaf:
+            out.append((i, tests))
+        else:
+            stack.append((n.right, [*tests, f"{names[n.feature]} > {n.threshold!r}"]))
+            stack.append((n.left, [*tests, f"{names[n.feature]} <= {n.threshold!r}"]))
+    return out
+
+
 def rules(nodes: dict[int, Node], names: list[str], max_depth: int | None = None) -> list[tuple]:
     """One row per node to ``max_depth``: id, depth, parent rule path, split, impurity, rows, weights."""
     out = []

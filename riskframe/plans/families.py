@@ -54,16 +54,21 @@ class TreeModel:
         scored = self.add_scores(df.select(key, *label, *spec.FEATURES), [key, *(["label"] if label else [])])
         return _scores(scored.withColumnRenamed("probability_1", "probability"), key)
 
+    def _descend(self, df: DataFrame, keep: list[str], value: str) -> DataFrame:
+        """The inputs are encoded in one projection, and the tree reads them in the next."""
+        inputs = self.encoder.encoded_columns()
+        tree = trees.compile_tree(self.nodes, [f"_in_{name}" for name, _ in inputs], value)
+        staged = df.select(*keep, *[column.alias(f"_in_{name}") for name, column in inputs])
+        return staged.select(*keep, tree.alias("_found"))
+
     def add_scores(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """The kept columns with probability_1 and prediction.
+        """The kept columns with probability_1 and prediction."""
+        scored = self._descend(df, keep, "probability").select(*keep, F.col("_found").cast("double").alias("probability_1"))
+        return scored.withColumn("prediction", F.when(F.col("probability_1") > 0.5, 1).otherwise(0))
 
-        The inputs are encoded in one projection, and the tree reads them in the next.
-        """
-        inputs = self.encoder.encoded_columns()
-        tree = trees.compile_tree(self.nodes, [f"_in_{name}" for name, _ in inputs])
-        staged = df.select(*keep, *[value.alias(f"_in_{name}") for name, value in inputs])
-        return staged.select(*keep, tree.cast("double").alias("probability_1")).withColumn(
-            "prediction", F.when(F.col("probability_1") > 0.5, 1).otherwise(0))
+    def add_leaves(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """The kept columns with the id of the leaf (``node``) that each row ends in."""
+        return self._descend(df, keep, "id").withColumnRenamed("_found", "node")
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(n.id, n.depth, n.stats, n.raw, n.impurity, n.gain, n.feature, n.threshold, n.left, n.right)
