@@ -26,7 +26,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
-_PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{{0,2}}[ \t]*(?::=|=>|=|:)[ \t]*((?:{_STRING})(?:[ \t]*\+[ \t]*(?:{_STRING}))*|[^\s"',;#(){{}}]+)""")
+_PREFIXED = rf"""(?:[BFLRUbfru@$]{{1,2}}8?)?(?:{_STRING})"""
+# A type as written between a name and its value: ``str | None``, ``Optional[str]``, ``&'static str``, ``String?``.
+_ONE_TYPE = r"""[&*]{0,2}(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[<\[][^\n=]{0,100}?[>\]])?[?!]?(?:\[\w*\]){0,3}"""
+_TYPE = rf"{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE}){{0,4}}"
+# Between name and value.  What looks like a type may also be a bare value, which can hold ``=``, unless
+# a string or, after spaces, a name follows.
+_SEPARATOR = (rf"""(?:[?!]?[ \t]*:[ \t]*{_TYPE}(?:[ \t]*=[ \t]*(?={_PREFIXED})|[ \t]+=[ \t]+(?=[A-Za-z_]))"""
+              r"""|(?:[ \t]+(?:string|\[\]byte)|\[\w*\])[ \t]*=[ \t]*(?=["'])|[ \t]*(?::=|=>|=|:)[ \t]*)""")
+_PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{{0,2}}{_SEPARATOR}(?:({_PREFIXED}(?:[ \t]*\+[ \t]*{_PREFIXED})*)|([^\s"',;#(){{}}]+))""")
 _LITERAL = re.compile(_STRING)
 _NAME = re.compile(r"[A-Za-z_][\w.]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,13 +72,13 @@ def assigned_literals(text: str) -> list[Span]:
     constants: dict[str, list[tuple[int, int]]] = {}
     found: dict[tuple[int, int], float] = {}
     for pair in _PAIR.finditer(text):
-        name, value = pair[1], pair[2]
-        if value[0] in "\"'":
-            places = [(pair.start(2) + m.start() + 1, pair.start(2) + m.end() - 1) for m in _LITERAL.finditer(value)]
-        elif _NAME.fullmatch(value) and value in constants:
-            places = constants[value]
+        name, strings, bare = pair.groups()
+        if strings:
+            places = [(m.start() + 1, m.end() - 1) for m in _LITERAL.finditer(text, *pair.span(2))]
+        elif _NAME.fullmatch(bare) and bare in constants:
+            places = constants[bare]
         else:
-            places = [pair.span(2)]
+            places = [pair.span(3)]
         constants[name] = places
         score = name_score(name)
         if score:
