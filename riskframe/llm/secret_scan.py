@@ -28,8 +28,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
 _PREFIXED = rf"""(?:[BFLRUbfru@$]{{1,2}}8?)?(?:{_STRING})"""
 # A type as written between a name and its value: ``str | None``, ``Optional[str]``, ``&'static str``, ``String?``.
-_ONE_TYPE = r"""[&*]{0,2}(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[<\[][^\n=]{0,100}?[>\]])?[?!]?(?:\[\w*\]){0,3}"""
-_TYPE = rf"{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE}){{0,4}}"
+_ONE_TYPE = r"""[&*]{0,2}(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[<\[][^\n=]{0,100}[>\]])?[?!]?(?:\[\w*\]){0,3}"""
+_TYPE = rf"(?>{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE}){{0,4}})"
 # Between name and value.  What looks like a type may also be a bare value, which can hold ``=``, unless
 # a string or, after spaces, a name follows.
 _SEPARATOR = (rf"""(?:[?!]?[ \t]*:[ \t]*{_TYPE}(?:[ \t]*=[ \t]*(?={_PREFIXED})|[ \t]+=[ \t]+(?=[A-Za-z_]))"""
@@ -37,11 +37,17 @@ _SEPARATOR = (rf"""(?:[?!]?[ \t]*:[ \t]*{_TYPE}(?:[ \t]*=[ \t]*(?={_PREFIXED})|[
 _PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{{0,2}}{_SEPARATOR}(?:({_PREFIXED}(?:[ \t]*\+[ \t]*{_PREFIXED})*)|([^\s"',;#(){{}}]+))""")
 _LITERAL = re.compile(_STRING)
 _NAME = re.compile(r"[A-Za-z_][\w.]*")
+# Literals that stand for a value as a whole: ``${NAME}``, ``$NAME``, ``<name>``, ``%(name)s``, ``%NAME%``, ``{{ name }}``, ``****``.
+_PLACEHOLDER = re.compile(r"\s*(?:(?:\$?\{[^{}]*\}|\$?\{\{[^{}]*\}\}|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*|<[^<>]*>|%\(\w+\)[a-z]|%[a-z]|%\w+%)\s*)+|[*.•_xX-]+")
+# Bare values that name a variable or a type with arguments.
+_REFERENCE = re.compile(r"\$\w|[A-Za-z_][\w.:]*<[A-Z]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How much a part of a name suggests that its value is a secret.
 SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "apikey": 1.0,
                    "credential": 0.9, "credentials": 0.9, "token": 0.9, "auth": 0.7, "private": 0.7, "key": 0.7}
+CLEAR_NAME = 0.9
+LEAST_LENGTH = 6
 LEAST_SCORE = 0.6
 RANDOM_BITS = 40.0
 
@@ -60,13 +66,39 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """How random a literal looks: its information in bits, over ``RANDOM_BITS``, at most 1."""
-    if len(literal) < 8 or literal.isalpha() or re.search(r"\s|[<$%]\{?\w", literal):
-        return 0.0  # words, phrases and placeholders
+    """How random a literal looks: its information in bits, over ``RANDOM_BITS``, at most 1.
+
+    Words count nothing.  In a phrase only words with letters and digits count, and the most random one decides.
+    """
+    words = literal.split()
+    if len(words) > 1:
+        return max((literal_score(word) for word in words if re.search(r"\d", word) and re.search(r"[^\W\d_]", word)), default=0.0)
+    if len(literal) < 8 or literal.isalpha():
+        return 0.0
+    return _randomness(literal)
+
+
+def _randomness(literal: str) -> float:
     counts = Counter(literal).values()
     return min(1.0, -sum(n * log2(n / len(literal)) for n in counts) / RANDOM_BITS)
 
 
+def secret_score(name: str, literal: str, quoted: bool) -> float:
+    """How surely a literal that reaches a name is a secret.
+
+    Under a clearly sensitive name every string of some length is one, however plain.  A bare value
+    may also be a type or another name, so it has to look random.
+    """
+    score = name_score(name)
+    if not score or _PLACEHOLDER.fullmatch(literal) or not quoted and _REFERENCE.match(literal):
+        return 0.0
+    if score < CLEAR_NAME:
+        return score * literal_score(literal)
+    if quoted:
+        return score if len(literal.strip()) >= LEAST_LENGTH else 0.0
+    return score * _randomness(literal)
+
+
 def assigned_literals(text: str) -> list[Span]:
     """Literals that reach a name which suggests a secret, directly or by way of other names."""
     constants: dict[str, list[tuple[int, int]]] = {}
@@ -80,11 +112,9 @@ def assigned_literals(text: str) -> list[Span]:
         else:
             places = [pair.span(3)]
         constants[name] = places
-        score = name_score(name)
-        if score:
-            score *= literal_score("".join(text[a:b] for a, b in places))
-            if score >= LEAST_SCORE:
-                found |= {place: max(score, found.get(place, 0.0)) for place in places if place[0] < place[1]}
+        score = secret_score(name, "".join(text[a:b] for a, b in places), text[places[0][0] - 1] in "\"'")
+        if score >= LEAST_SCORE:
+            found |= {place: max(score, found.get(place, 0.0)) for place in places if place[0] < place[1]}
     return [Span("literal", a, b, score) for (a, b), score in found.items()]
 
 
