@@ -17,8 +17,14 @@ from riskframe.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language: those without text or without a letter."""
-    found = languages.identify(docs, languages.train(docs))
+    """Drops documents that are in no language: those without text or without a letter.
+
+    Without a labelled document there is no model to tell languages by; the same documents go.
+    """
+    model = languages.train(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = languages.identify(docs, model)
     return found.where(F.col(free_name(docs, "lang_pred")) != languages.UNDETERMINED).select(docs.columns)
 
 
