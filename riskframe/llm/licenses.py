@@ -113,6 +113,9 @@ def find_notices(df: DataFrame, notices: list[Notice] | None = None, id_col: str
         return F.struct(notice["label"].alias("label"), F.floor(place / _SPREAD).cast("int").alias("notice"),
                         (begin + notice["key_start"]).cast("long").alias("start"), F.least(there, F.lit(1.0)).alias("score"), whole.alias("whole"))
 
-    # The rare words come from the key phrase, so that at least its first word lies in the text.
-    found = F.filter(F.transform("places", match), lambda m: m["whole"])
+    def inside(place: Column) -> Column:
+        """Whether the key phrase would begin in the text; a text may start with the rest of one."""
+        return place % _SPREAD - _MARGIN + F.get(table, F.floor(place / _SPREAD).cast("int"))["key_start"] >= 0
+
+    found = F.filter(F.transform(F.filter("places", inside), match), lambda m: m["whole"])
     return places.select("id", "n_words", F.transform(found, lambda m: m.dropFields("whole")).alias("matches"))
