@@ -37,11 +37,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id.
 
-    Documents that share an id can't be told apart here: if one of them stays, all do.
+    Rows are numbered, so that documents that share an id, or have none, are told apart.  The
+    numbered rows are written out, because numbers may differ when they are computed again.
     """
-    found = simhash.near_duplicates(docs, words=3, most=2)
-    kept = found.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    key = free_name(docs, "row_key")
+    number = F.monotonically_increasing_id().alias("number")
+    keyed = materialise(docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number)), "numbered")
+    found = simhash.near_duplicates(keyed, words=3, most=2, id_col=key)
+    kept = found.where(F.col("id.number") == F.col("component_id.number")).select(F.col("id.number").alias("kept"))
+    return keyed.join(kept, keyed[key]["number"] == kept["kept"], "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
