@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, exact_copies, languages, licenses, nearest, packing, secret_scan, simhash, token_counts
+from riskframe.llm import byte_bpe, exact_copies, languages, licenses, nearest, packing, secret_scan, simhash, token_counts, vector_copies
 from riskframe.sources.tables import read_table
 
 CONTEXT_TOKENS = 4_096
@@ -80,6 +80,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, how many others have a cosine of 0.9 or more, and the group that these links form."""
+    return vector_copies.link_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"),
