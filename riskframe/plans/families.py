@@ -161,17 +161,9 @@ def _fit_forest(train: DataFrame) -> VectorModel:
 # ----------------------------------------------------------------------------- nearest neighbours
 
 def knn_inputs(model: EncoderModel, df: DataFrame, key: str) -> DataFrame:
-    """Levels and z arrays for nearest-neighbour search; unknown levels marked unseen."""
-    enc = dict(model.encoded_columns())
-    levels, unseen = [], F.lit(0)
-    for c in model.codes:
-        v = F.coalesce(F.col(c).cast("int"), F.lit(model.fills[c]))
-        known = v.isin(*model.levels[c]) if model.levels[c] else F.lit(False)
-        levels.append(F.when(known, v).otherwise(F.lit(knn.UNSEEN)))
-        unseen = unseen + F.when(known, 0).otherwise(1)
+    """Encoded inputs as one array; a level that the encoder has not seen leaves its code's indicators at zero."""
     label = [binary_outcome(F.col(spec.LABEL)).alias("label")] if spec.LABEL in df.columns else []
-    return df.select(key, *label, F.array(*levels).alias("levels"),
-                     F.array(*[enc[c] for c in model.numeric]).alias("z"), unseen.alias("unseen"))
+    return df.select(key, *label, F.array(*[value for _, value in model.encoded_columns()]).alias("x"))
 
 
 class NeighbourModel:
@@ -184,7 +176,7 @@ class NeighbourModel:
     def neighbours(self, df: DataFrame, key: str, exact: bool = True) -> DataFrame:
         """Per row of ``df``: its nearest records, the distance of the last one, and their vote."""
         rows = knn_inputs(self.encoder, df, key).withColumnRenamed(key, "_query")
-        found = knn.nearest(self.reference, rows.select("_query", "levels", "z", "unseen"), exact=exact,
+        found = knn.nearest(self.reference, rows.select("_query", "x"), exact=exact,
                             query_id="_query")
         return knn.summarise(found, query_id="_query").withColumnRenamed("_query", key)
 
