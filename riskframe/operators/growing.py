@@ -7,6 +7,9 @@ while its tree allows it, also when the split gains nothing; leaves of equal cla
 
 The rows and the node table stay in Spark.  Each level is written to the work folder, which cuts
 its lineage.  Windows run over the distinct values of one input in one node, never over its rows.
+
+Once few enough rows reach a node, one task grows everything below it from them.  So only the upper
+levels of a large table's trees take a pass over the rows each.
 """
 
 from __future__ import annotations
@@ -14,11 +17,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.session import materialise
 
+TASK_ROWS = 200_000  # a node with at most so many rows is finished by one task
+
+NODES = ("part int, growth int, node string, parent string, depth int, n0 long, n1 long, held0 long, held1 long, "
+         "parent_rows long, w0 double, w1 double, impurity double, gain double, input int, threshold double, left string, "
+         "right string")
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -85,6 +96,77 @@ def _best_splits(rows: DataFrame, here: DataFrame, growths: list[Growth], n_nume
                        (-F.col("b.t")).alias("threshold"))
 
 
+def _impurities(entropy: bool, zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    total = np.maximum(zero + one, 1e-300)
+    p, q = zero / total, one / total
+    if entropy:
+        return -sum(share * np.log2(np.where(share > 0, share, 1)) for share in (p, q))
+    return 1 - p * p - q * q
+
+
+def _best_split(x: np.ndarray, label: np.ndarray, growth: Growth, weights: tuple[float, float],
+                n_numeric: int) -> tuple[float, int, float] | None:
+    """(gain, input, threshold) of one node from its rows, by the rules of ``_best_splits``."""
+    count, ones = len(label), int(label.sum())
+    lefts, left_ones, inputs, thresholds = [], [], [], []
+    for k in range(n_numeric):
+        order = np.argsort(x[:, k], kind="stable")
+        value = x[order, k]
+        last = np.flatnonzero(value[1:] != value[:-1])
+        lefts.append(last + 1)
+        left_ones.append(np.cumsum(label[order])[last])
+        inputs.append(np.full(len(last), k))
+        thresholds.append((value[last] + value[last + 1]) / 2)
+    marked = x[:, n_numeric:]
+    lefts.append(count - marked.sum(axis=0))
+    left_ones.append(ones - label @ marked)
+    inputs.append(np.arange(n_numeric, x.shape[1]))
+    thresholds.append(np.full(marked.shape[1], 0.5))
+    left, left1, column, threshold = map(np.concatenate, (lefts, left_ones, inputs, thresholds))
+    allowed = (left >= growth.min_samples_leaf) & (count - left >= growth.min_samples_leaf) & (left < count)
+    if not allowed.any():
+        return None
+    left, left1, column, threshold = left[allowed], left1[allowed], column[allowed], threshold[allowed]
+    w0, w1 = weights
+    l0, l1 = (left - left1) * w0, left1 * w1
+    n0, n1 = (count - ones) * w0, ones * w1
+    entropy, total = growth.criterion == "entropy", n0 + n1
+    gain = (_impurities(entropy, np.array(n0), np.array(n1)) - (l0 + l1) / total * _impurities(entropy, l0, l1)
+            - (total - l0 - l1) / total * _impurities(entropy, n0 - l0, n1 - l1))
+    best = int(np.argmax(np.round(gain, 12)))  # the first of equal gains: earlier input, smaller threshold
+    return max(float(np.round(gain[best], 12)), 0.0), int(column[best]), float(threshold[best])
+
+
+def _finish(rows: pa.Table, start: dict, growth: Growth, n_numeric: int, max_depth: int | None,
+            min_samples_split: int) -> pa.Table:
+    """The nodes of one tree from a node down, grown from all rows that reach it."""
+    x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+    label, held = rows.column("label").to_numpy().astype(np.int64), rows.column("held_out").to_numpy()
+    roots = start["root0"], start["root1"]
+    weights = tuple(sum(roots) / (2 * r) if growth.balanced and r else 1.0 for r in roots)
+    found, stack = [], [(start["node"], start["parent"], start["parent_rows"], start["depth"], np.arange(len(label)))]
+    while stack:
+        node, parent, parent_rows, depth, here = stack.pop()
+        fitted = here[~held[here]]
+        n, kept = np.bincount(label[fitted], minlength=2), np.bincount(label[here[held[here]]], minlength=2)
+        split = None
+        if n.all() and n.sum() >= min_samples_split and (max_depth is None or depth < max_depth):
+            split = _best_split(x[fitted], label[fitted], growth, weights, n_numeric)
+        gain, column, threshold = split or (None, None, None)
+        left, right = (node + "l", node + "r") if split else (None, None)
+        found.append({
+            "part": start["part"], "growth": start["growth"], "node": node, "parent": parent, "depth": depth,
+            "n0": int(n[0]), "n1": int(n[1]), "held0": int(kept[0]), "held1": int(kept[1]), "parent_rows": parent_rows,
+            "w0": weights[0], "w1": weights[1],
+            "impurity": float(_impurities(growth.criterion == "entropy", n[0] * weights[0], n[1] * weights[1])),
+            "gain": gain, "input": column, "threshold": threshold, "left": left, "right": right})
+        if split:
+            goes_left = x[here, column] <= threshold
+            stack += [(right, node, int(n.sum()), depth + 1, here[~goes_left]), (left, node, int(n.sum()), depth + 1, here[goes_left])]
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
+    return pa.Table.from_pylist(found, pa.schema([(name, kinds[kind]) for name, kind in map(str.split, NODES.split(", "))]))
+
+
 def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int | None = None,
          min_samples_split: int = 2) -> DataFrame:
     """Node table of one tree for each part of the rows and each way of growing.
@@ -105,17 +187,31 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
                                                           F.count_if(F.col("label") == 1).alias("root1"))
     reached = start.select("*", F.lit(None).cast("string").alias("parent"), F.lit(None).cast("long").alias("parent_rows"),
                            F.array(*[F.lit(i) for i in range(len(growths))]).alias("growths"))
+    total = F.col("n0") + F.col("n1") + F.col("held0") + F.col("held1")
+
+    def finish(reaching: pa.Table, start: pa.Table) -> pa.Table:
+        from_here = start.to_pylist()[0]
+        return _finish(reaching, from_here, growths[from_here["growth"]], n_numeric, max_depth, min_samples_split)
+
     while True:
         counts = rows.groupBy("node").agg(*[
             F.count_if(who & (F.col("label") == k)).alias(f"{name}{k}")
             for who, name in ((fitted, "n"), (~fitted, "held")) for k in (0, 1)])
-        here = reached.join(counts, "node")
+        here = materialise(reached.join(counts, "node").withColumn("depth", F.lit(depth)), f"nodes-{depth}")
+        small = here.where(total <= TASK_ROWS).withColumn("growth", F.explode("growths"))
+        ends = small.select("node", "growth", "part", "parent", "parent_rows", "root0", "root1", "depth")
+        below = rows.join(small.select("node", F.col("growth").alias("growth")), "node").groupBy("node", "growth").cogroup(
+            ends.groupBy("node", "growth")).applyInArrow(finish, NODES)
+        levels.append(materialise(below, f"subtrees-{depth}"))
+        large = here.where(total > TASK_ROWS)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
         w0, w1 = _weigh(growths)
-        nodes = here.withColumn("growth", F.explode("growths")).drop("growths").select(
-            "*", F.lit(depth).alias("depth"), w0.alias("w0"), w1.alias("w1"),
+        nodes = large.withColumn("growth", F.explode("growths")).drop("growths").select(
+            "*", w0.alias("w0"), w1.alias("w1"),
             _impurity(_setting([g.criterion for g in growths]), w0 * F.col("n0"), w1 * F.col("n1")).alias("impurity"))
         if max_depth is None or depth < max_depth:
-            mixed = here.where((F.col("n0") > 0) & (F.col("n1") > 0) & (F.col("n0") + F.col("n1") >= min_samples_split))
+            mixed = large.where((F.col("n0") > 0) & (F.col("n1") > 0) & (F.col("n0") + F.col("n1") >= min_samples_split))
             nodes = nodes.join(_best_splits(rows, mixed, growths, n_numeric), ["node", "growth"], "left")
         else:
             nodes = nodes.select("*", F.lit(None).cast("double").alias("gain"), F.lit(None).cast("int").alias("input"),
@@ -123,7 +219,7 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
         nodes = materialise(nodes.select("*", *[
             F.when(F.col("input").isNotNull(), F.md5(F.concat_ws("|", "node", "input", "threshold", F.lit(side)))).alias(side)
             for side in ("left", "right")]), f"level-{depth}")
-        levels.append(nodes)
+        levels.append(nodes.drop("root0", "root1"))
         # Same node and same split: the trees go on sharing both children.
         splits = nodes.where(F.col("input").isNotNull()).groupBy(
             "node", "part", "root0", "root1", "input", "threshold", "left", "right",

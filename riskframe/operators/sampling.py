@@ -19,9 +19,11 @@ from riskframe.functions.values import binary_outcome
 from riskframe.operators.ordering import hash_bucket, row_numbers
 
 SEED = 42
+TEST_SHARE = 0.2
+FOLDS = 5
 
 
-def holdout_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
+def holdout_quota(counts: dict[int, int], fraction: float = TEST_SHARE) -> dict[int, int]:
     """Test rows per outcome: ceil(fraction * n) shared by largest remainder, outcome 0 first on ties."""
     n = sum(counts.values())
     total = math.ceil(round(fraction * n, 9))
@@ -58,7 +60,7 @@ def outcome_counts(df: DataFrame) -> dict[int, int]:
 
 
 def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = spec.LABEL,
-                     seed: int = SEED, fraction: float = 0.2) -> DataFrame:
+                     seed: int = SEED, fraction: float = TEST_SHARE) -> DataFrame:
     """(key, label, split) for every row: exactly ceil(fraction * n) 'test' rows, stratified."""
     d = df.select(F.col(key), binary_outcome(F.col(label)).alias("label"))
     counts = outcome_counts(d)
@@ -69,7 +71,7 @@ def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = spec.LABEL
                          .otherwise(F.lit("train")).alias("split"))
 
 
-def stratified_folds(split: DataFrame, key: str = spec.KEY, k: int = 5,
+def stratified_folds(split: DataFrame, key: str = spec.KEY, k: int = FOLDS,
                      seed: int = SEED) -> DataFrame:
     """(key, label, fold) for the train rows: folds balanced within each outcome."""
     train = split.where(F.col("split") == "train").select(key, "label")
@@ -78,7 +80,7 @@ def stratified_folds(split: DataFrame, key: str = spec.KEY, k: int = 5,
     return ranked.select(key, "label", ((F.col("_rank") - 1) % k).cast("int").alias("fold"))
 
 
-def split_summary(df: DataFrame, label: str = spec.LABEL, fraction: float = 0.2) -> DataFrame:
+def split_summary(df: DataFrame, label: str = spec.LABEL, fraction: float = TEST_SHARE) -> DataFrame:
     """Row and outcome counts of the train and test sets that ``stratified_split`` produces."""
     d = df.select(binary_outcome(F.col(label)).alias("label"))
     counts = outcome_counts(d)

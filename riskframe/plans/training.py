@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from riskframe import spec
 from riskframe.operators import growing, metrics, sampling
 from riskframe.operators.features import FeatureEncoder
-from riskframe.plans import families
+from riskframe.plans import families, registry
 from riskframe.session import read_if_exists, trained_dir
 from riskframe.sources.tables import read_table, write_table
 
 THREADS = 8
+TUNED = "Tuned Tree"
 
 GRID = {  # in enumeration order: names alphabetical, the last varying fastest
     "class_weight": ["none", "balanced"],
@@ -64,6 +65,10 @@ def family_dir(spark: SparkSession, data_dir: str, family: str) -> str:
     return trained_dir(spark, data_dir, "models/" + family.lower().replace(" ", "_"))
 
 
+def family_products(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {family: family_dir(spark, data_dir, family) for family in spec.MODEL_NAMES}
+
+
 # ----------------------------------------------------------------------------- CV and holdout
 
 def _evaluate(scored: DataFrame, groups: list[str], digits=4) -> DataFrame:
@@ -110,8 +115,8 @@ def cross_validate_models(spark: SparkSession, data_dir: str, write: bool = True
     return out
 
 
-def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set scores of each family fitted on the training records; models are saved."""
+def holdout_scores(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Test-set scores of each family fitted on the training records; the models are saved and published."""
     path = trained_dir(spark, data_dir, "results/holdout_scores")
     saved = read_if_exists(spark, path)
     if saved is not None:
@@ -136,16 +141,18 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # Scores go from the executors to the work folder, never through the driver.
     write_table(out, path)
     data.unpersist()
+    if publish:
+        registry.publish(spark, data_dir, family_products(spark, data_dir))
     return spark.read.parquet(path)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
     """Holdout metrics of the four families beside their cross-validated accuracy, F1 and recall."""
     path = trained_dir(spark, data_dir, "results/comparison")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
-    scored = holdout_scores(spark, data_dir)
+    scored = holdout_scores(spark, data_dir, publish)
     m = _evaluate(scored, ["model"])
     cv = cross_validate_models(spark, data_dir)
     out = m.join(cv, "model").select(
@@ -186,8 +193,8 @@ def _cut_scores(nodes: DataFrame) -> DataFrame:
                        F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("wrong")), F.lit(0.0)).alias("f1"))
 
 
-def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold mean class-1 F1 of all 288 tree settings, ranked; the winner is refitted and saved.
+def tune_decision_tree(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Five-fold mean class-1 F1 of all 288 tree settings, ranked; the winner is refitted, saved and published.
 
     A greedy tree grown without a depth limit splits each node exactly as a shallower tree with the
     same leaf minimum would.  So one full tree per class weighting, criterion, leaf minimum and fold
@@ -225,7 +232,7 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         Window.orderBy(F.col("mean_f1").desc(), F.col("_idx"))).cast("int")).drop("_idx")
     write_table(ranked.coalesce(1), path)
     best = spark.read.parquet(path).where(F.col("rank") == 1).first()
-    refit_tuned_tree(spark, data_dir, best.asDict())
+    refit_tuned_tree(spark, data_dir, best.asDict(), publish)
     return spark.read.parquet(path)
 
 
@@ -233,25 +240,32 @@ def tuned_dir(spark: SparkSession, data_dir: str) -> str:
     return trained_dir(spark, data_dir, "models/tuned_tree")
 
 
-def refit_tuned_tree(spark: SparkSession, data_dir: str, params: dict) -> None:
-    """Refit the chosen settings on all training records and save the scoring model."""
+def refit_tuned_tree(spark: SparkSession, data_dir: str, params: dict, publish: bool = True) -> None:
+    """Refit the chosen settings on all training records, save the scoring model and put it into use."""
     train = labelled(spark, data_dir).where(F.col("split") == "train")
     families.fit_tree(train, params).save(spark, tuned_dir(spark, data_dir))
+    if publish:
+        registry.publish(spark, data_dir, {TUNED: tuned_dir(spark, data_dir)})
 
 
-def tuned_tree(spark: SparkSession, data_dir: str) -> families.TreeModel:
-    """The saved tuned tree of a data folder; a missing one is an error (``tune_decision_tree`` makes it)."""
-    return families.TreeModel.load(spark, tuned_dir(spark, data_dir))
+def tuned_tree(spark: SparkSession, data_dir: str, model_path: str | None = None) -> families.TreeModel:
+    """The published tuned tree of a data folder, or the tree saved at ``model_path``.
+
+    No records are read, so a tree stays in use when records are added.  A missing one is an error
+    (``tune_decision_tree`` makes it).
+    """
+    return families.TreeModel.load(spark, model_path or registry.find(spark, data_dir, TUNED))
 
 
 def chosen_tree(spark: SparkSession, data_dir: str) -> families.TreeModel:
-    """The tuned tree for reports on model selection: tuned now unless these records have one."""
+    """The tuned tree for reports on model selection: tuned now unless these very records have one."""
+    path = tuned_dir(spark, data_dir)
     try:
-        return tuned_tree(spark, data_dir)
+        return families.TreeModel.load(spark, path)
     except FileNotFoundError:
         best = tune_decision_tree(spark, data_dir).where(F.col("rank") == 1).first()
     try:
-        return tuned_tree(spark, data_dir)
+        return families.TreeModel.load(spark, path)
     except FileNotFoundError:  # a run that stopped between the ranking and the refit
         refit_tuned_tree(spark, data_dir, best.asDict())
-        return tuned_tree(spark, data_dir)
+        return families.TreeModel.load(spark, path)

@@ -43,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Layout version of saved outputs; raised whenever a saved table or model changes meaning,
 # so outputs written by an older layout are never read back.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def dataset_dir(spark: SparkSession, source: str, purpose: str) -> str:
@@ -60,7 +60,8 @@ def trained_dir(spark: SparkSession, source: str, purpose: str) -> str:
     records that they came from.
     """
     records = spark.read.parquet(f"{source.rstrip('/')}/patient_records.parquet")
-    rows = F.xxhash64(*(F.col(name) for name in sorted(records.columns))).cast("decimal(38,0)")
+    # The hash skips nulls, so each column's null marker goes in with it.
+    rows = F.xxhash64(*(c for name in sorted(records.columns) for c in (F.col(name), F.col(name).isNull()))).cast("decimal(38,0)")
     state = records.agg(F.count("*"), F.sum(rows)).first()
     return dataset_dir(spark, source, f"{state[0]}-{hashlib.sha1(str(state[1]).encode()).hexdigest()[:12]}/{purpose}")
 

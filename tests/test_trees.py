@@ -83,8 +83,9 @@ def table(spark):
 GROWTHS = [growing.Growth("gini", False, 1), growing.Growth("entropy", True, 4), growing.Growth("gini", True, 2)]
 
 
-@pytest.mark.parametrize("max_depth,min_split", [(None, 2), (3, 20)])
-def test_grown_trees_equal_brute_force(table, max_depth, min_split):
+@pytest.mark.parametrize("max_depth,min_split,task_rows", [(None, 2, 200_000), (None, 2, 60), (3, 20, 0), (3, 20, 200_000)])
+def test_grown_trees_equal_brute_force(table, monkeypatch, max_depth, min_split, task_rows):
+    monkeypatch.setattr(growing, "TASK_ROWS", task_rows)
     grown = growing.grow(table, GROWTHS, N_NUMERIC, max_depth, min_split).persist()
     for i, growth in enumerate(GROWTHS):
         got = _leaves(trees.read_nodes(grown.where(F.col("growth") == i)))
