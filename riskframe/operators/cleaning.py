@@ -86,13 +86,13 @@ def median_fill_values(df: DataFrame, numeric=spec.NUMERIC) -> DataFrame:
     return df.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
 
 
-def mode_fill_values(df: DataFrame, codes=spec.CODES + (spec.LABEL,)) -> DataFrame:
+def mode_fill_values(df: DataFrame, codes=spec.CODES + (spec.LABEL,), code_type: str = "int") -> DataFrame:
     """Most frequent non-null value of each code column (smallest on ties), its count and nulls.
 
     Counts are taken per (column, value) with map-side partial aggregation,
     so the shuffle carries one row per distinct value and task.
     """
-    long = df.select(*[F.col(c).cast("long").alias(c) for c in codes]).unpivot(
+    long = df.select(*[F.col(c).cast("long" if code_type == "int" else code_type).alias(c) for c in codes]).unpivot(
         [], list(codes), "feature", "value")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     best = counts.where(F.col("value").isNotNull()).groupBy("feature").agg(
@@ -100,24 +100,25 @@ def mode_fill_values(df: DataFrame, codes=spec.CODES + (spec.LABEL,)) -> DataFra
     nulls = counts.where(F.col("value").isNull()).select("feature", F.col("n").alias("null_count"))
     names = df.sparkSession.createDataFrame([(c,) for c in codes], "feature string")
     return (names.join(best, "feature", "left").join(nulls, "feature", "left")
-            .select("feature", F.col("b.value").cast("int").alias("mode"),
+            .select("feature", F.col("b.value").cast(code_type).alias("mode"),
                     (-F.col("b.neg")).cast("long").alias("mode_count"),
                     F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count")))
 
 
-def fill_values(df: DataFrame, numeric=spec.NUMERIC, codes=spec.CODES + (spec.LABEL,)) -> dict:
+def fill_values(df: DataFrame, numeric=spec.NUMERIC, codes=spec.CODES + (spec.LABEL,), code_type: str = "int") -> dict:
     """The fill value of each column: {column: value}.
 
     One value per column, so bringing them to the driver is bounded by the
     schema, not by rows; they become literals in the fill expression.
     """
-    med = median_fill_values(df, numeric).select("feature", F.col("median").alias("v"))
-    mode = mode_fill_values(df, codes).select("feature", F.col("mode").cast("double").alias("v"))
+    med = median_fill_values(df, numeric).select("feature", F.col("median").cast("string").alias("v"))
+    mode = mode_fill_values(df, codes, code_type).select("feature", F.col("mode").cast("string").alias("v"))
     values = {r["feature"]: r["v"] for r in med.unionByName(mode).collect()}
     for c in codes:
         if values.get(c) is None:
             raise ValueError(f"column {c!r} has no non-null value to fill with")
-    return {c: (int(v) if c in codes else v) for c, v in values.items()}
+    kind = int if code_type == "int" else str
+    return {c: kind(v) if c in codes else None if v is None else float(v) for c, v in values.items()}
 
 
 def fill_expr(c: str, value) -> Column:

@@ -31,6 +31,13 @@ class EncoderModel:
     scale: bool = False
     numeric: tuple = spec.NUMERIC
     codes: tuple = spec.CODES
+    code_type: str = "int"
+    key: str = spec.KEY
+    label: str = spec.LABEL
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*self.numeric, *self.codes)
 
     def names(self) -> list[str]:
         """Ordered names of the encoded inputs: numerics, then '<code>_<level>'."""
@@ -62,18 +69,17 @@ class EncoderModel:
                 x = (x - F.lit(self.means[c])) / F.lit(sd)
             cols.append((scaled_prefix + c, x))
         for c in self.codes:
-            v = F.coalesce(F.col(source_prefix + c).cast("int"), F.lit(self.fills[c]))
+            v = F.coalesce(F.col(source_prefix + c).cast(self.code_type), F.lit(self.fills[c]))
             for lv in self.levels[c]:
                 cols.append((f"{c}_{lv}", (v == F.lit(lv)).cast("double")))
         return cols
 
-    def transform(self, df: DataFrame, keep: tuple[str, ...] = (), vector: str | None = "features",
-                  label: str | None = spec.LABEL) -> DataFrame:
+    def transform(self, df: DataFrame, keep: tuple[str, ...] = (), vector: str | None = "features") -> DataFrame:
         """Encoded inputs as named double columns plus an assembled vector (when ``vector``)."""
         enc = self.encoded_columns()
         cols = [F.col(k) for k in keep]
-        if label is not None and label in df.columns:
-            cols.append(binary_outcome(F.col(label)).alias("label"))
+        if self.label in df.columns:
+            cols.append(binary_outcome(F.col(self.label)).alias("label"))
         cols += [e.alias(n) for n, e in enc]
         out = df.select(*cols)
         if vector:
@@ -91,7 +97,6 @@ class EncoderModel:
         d = json.loads(text)
         d["numeric"] = tuple(d["numeric"])
         d["codes"] = tuple(d["codes"])
-        d["levels"] = {k: [int(x) for x in v] for k, v in d["levels"].items()}
         return EncoderModel(**d)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -109,24 +114,23 @@ class EncoderModel:
 @dataclass
 class FeatureEncoder:
     scale: bool = False
-    numeric: tuple = spec.NUMERIC
-    codes: tuple = spec.CODES
+    layout: spec.FeatureSpec = spec.DEFAULT_SPEC
 
     def fit(self, df: DataFrame) -> EncoderModel:
-        fills = fill_values(df, self.numeric, self.codes)
-        level_sets = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("int"))).alias(c)
-                              for c in self.codes]).first()
-        levels = {c: [int(x) for x in level_sets[c]] for c in self.codes}
+        layout, numeric = self.layout, self.layout.numeric
+        fills = fill_values(df, numeric, layout.codes, layout.code_type)
+        levels = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast(layout.code_type))).alias(c)
+                          for c in layout.codes]).first().asDict() if layout.codes else {}
         means, sds = {}, {}
         if self.scale:
-            filled = [F.coalesce(F.col(c).cast("double"), F.lit(fills[c])) for c in self.numeric]
-            stats = df.agg(*[F.avg(x).alias(f"m_{c}") for c, x in zip(self.numeric, filled)],
-                           *[F.stddev_pop(x).alias(f"s_{c}") for c, x in zip(self.numeric, filled)]
+            filled = [F.coalesce(F.col(c).cast("double"), F.lit(fills[c])) for c in numeric]
+            stats = df.agg(*[F.avg(x).alias(f"m_{c}") for c, x in zip(numeric, filled)],
+                           *[F.stddev_pop(x).alias(f"s_{c}") for c, x in zip(numeric, filled)]
                            ).first()
-            means = {c: float(stats[f"m_{c}"]) for c in self.numeric}
-            sds = {c: float(stats[f"s_{c}"]) for c in self.numeric}
+            means = {c: float(stats[f"m_{c}"]) for c in numeric}
+            sds = {c: float(stats[f"s_{c}"]) for c in numeric}
         return EncoderModel(fills=fills, levels=levels, means=means, sds=sds, scale=self.scale,
-                            numeric=self.numeric, codes=self.codes)
+                            numeric=numeric, codes=layout.codes, code_type=layout.code_type, key=layout.key, label=layout.label)
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframe import spec
 from riskframe.functions.values import binary_outcome
 from riskframe.operators import growing, knn, sampling, trees
-from riskframe.operators.features import EncoderModel, FeatureEncoder
+from riskframe.operators.features import EncoderModel, FeatureEncoder, class_weights
 from riskframe.session import read_if_exists
 from riskframe.sources.tables import write_table
 
@@ -49,9 +49,10 @@ class TreeModel:
         self.encoder = encoder
         self.params = params
 
-    def score(self, df: DataFrame, key: str = spec.KEY) -> DataFrame:
-        label = [binary_outcome(F.col(spec.LABEL)).alias("label")] if spec.LABEL in df.columns else []
-        scored = self.add_scores(df.select(key, *label, *spec.FEATURES), [key, *(["label"] if label else [])])
+    def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        key, target = key or self.encoder.key, self.encoder.label
+        label = [binary_outcome(F.col(target)).alias("label")] if target in df.columns else []
+        scored = self.add_scores(df.select(key, *label, *self.encoder.features), [key, *(["label"] if label else [])])
         return _scores(scored.withColumnRenamed("probability_1", "probability"), key)
 
     def _descend(self, df: DataFrame, keep: list[str], value: str) -> DataFrame:
@@ -91,12 +92,12 @@ class TreeModel:
 def tree_rows(encoder: EncoderModel, df: DataFrame, part: int = 0, held_out: Column | None = None) -> DataFrame:
     """Labelled records as ``growing.grow`` takes them."""
     return df.select(F.lit(part).alias("part"), (F.lit(False) if held_out is None else held_out).alias("held_out"),
-                     binary_outcome(F.col(spec.LABEL)).alias("label"),
+                     binary_outcome(F.col(encoder.label)).alias("label"),
                      F.array(*[value for _, value in encoder.encoded_columns()]).alias("x"))
 
 
-def fit_tree(train: DataFrame, params: dict) -> TreeModel:
-    encoder = FeatureEncoder(scale=False).fit(train)
+def fit_tree(train: DataFrame, params: dict, layout: spec.FeatureSpec = spec.DEFAULT_SPEC) -> TreeModel:
+    encoder = FeatureEncoder(False, layout).fit(train)
     growth = growing.Growth(params["criterion"], params["class_weight"] == "balanced", params["min_samples_leaf"])
     table = growing.grow(tree_rows(encoder, train), [growth], len(encoder.numeric), params["max_depth"],
                          params["min_samples_split"])
@@ -107,16 +108,18 @@ def fit_tree(train: DataFrame, params: dict) -> TreeModel:
 # ----------------------------------------------------------------------------- MLlib families
 
 class VectorModel:
-    """A logistic regression or a random forest."""
+    """A model of MLlib over the encoded inputs."""
 
-    READERS = {"Logistic Regression": LogisticRegressionModel, "Random Forest": RandomForestRegressionModel}
+    READERS = {"Logistic Regression": LogisticRegressionModel, "Random Forest": RandomForestRegressionModel,
+               "Gradient Boosting": GBTClassificationModel}
 
     def __init__(self, family: str, model, encoder: EncoderModel):
         self.family = family
         self.model = model
         self.encoder = encoder
 
-    def score(self, df: DataFrame, key: str = spec.KEY) -> DataFrame:
+    def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        key = key or self.encoder.key
         out = self.model.transform(self.encoder.transform(df, keep=(key,)))
         p = F.col("prediction") if self.family == "Random Forest" else vector_to_array(F.col("probability"))[1]
         return _scores(out.withColumn("probability", p), key)
@@ -133,23 +136,29 @@ class VectorModel:
                            EncoderModel.load(spark, f"{path}/encoder"))
 
 
-def _fit_logistic(train: DataFrame) -> VectorModel:
-    encoder = FeatureEncoder(scale=True).fit(train)
+def fit_logistic(train: DataFrame, layout: spec.FeatureSpec = spec.DEFAULT_SPEC, balanced: bool = False) -> VectorModel:
+    """L2-regularised (C = 1); if balanced, each row's loss is multiplied by the weight of its outcome."""
+    encoder = FeatureEncoder(True, layout).fit(train)
     rows = encoder.transform(train)
-    # With 1/n, the mean loss that MLlib minimises is the C = 1 objective divided by n.
+    weight = F.lit(1.0)
+    if balanced:
+        weights = {r["label"]: r["weight"] for r in class_weights(rows).collect()}
+        weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+    rows = rows.withColumn("weight", weight)
+    # With 1/n, the mean loss that MLlib minimises is the C = 1 objective divided by n.  Balanced weights sum to n.
     return VectorModel("Logistic Regression", LogisticRegression(
         regParam=1.0 / max(rows.count(), 1), elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10,
-        labelCol="label", featuresCol="features").fit(rows), encoder)
+        weightCol="weight", labelCol="label", featuresCol="features").fit(rows), encoder)
 
 
-def _fit_forest(train: DataFrame) -> VectorModel:
+def fit_forest(train: DataFrame, layout: spec.FeatureSpec = spec.DEFAULT_SPEC) -> VectorModel:
     """100 trees whose leaves hold the class-1 share.
 
     On a 0/1 label, variance picks the same splits as Gini impurity.  Trees for regression are used
     because MLlib merges sibling leaves of equal class in trees for classification.  There are as
     many bins as observed values, so every value can be a threshold.
     """
-    encoder = FeatureEncoder(scale=False).fit(train)
+    encoder = FeatureEncoder(False, layout).fit(train)
     rows = encoder.transform(train)
     values = rows.agg(*[F.count_distinct(c).alias(c) for c in encoder.numeric]).first()
     return VectorModel("Random Forest", RandomForestRegressor(
@@ -162,7 +171,7 @@ def _fit_forest(train: DataFrame) -> VectorModel:
 
 def knn_inputs(model: EncoderModel, df: DataFrame, key: str) -> DataFrame:
     """Encoded inputs as one array; a level that the encoder has not seen leaves its code's indicators at zero."""
-    label = [binary_outcome(F.col(spec.LABEL)).alias("label")] if spec.LABEL in df.columns else []
+    label = [binary_outcome(F.col(model.label)).alias("label")] if model.label in df.columns else []
     return df.select(key, *label, F.array(*[value for _, value in model.encoded_columns()]).alias("x"))
 
 
@@ -177,13 +186,14 @@ class NeighbourModel:
         """Per row of ``df``: its nearest records, the distance of the last one, and their vote."""
         rows = knn_inputs(self.encoder, df, key).withColumnRenamed(key, "_query")
         found = knn.nearest(self.reference, rows.select("_query", "x"), exact=exact,
-                            query_id="_query")
-        return knn.summarise(found, query_id="_query").withColumnRenamed("_query", key)
+                            ref_id=self.encoder.key, query_id="_query")
+        return knn.summarise(found, query_id="_query", ref_id=self.encoder.key).withColumnRenamed("_query", key)
 
-    def score(self, df: DataFrame, key: str = spec.KEY) -> DataFrame:
+    def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        key, target = key or self.encoder.key, self.encoder.label
         found = self.neighbours(df, key)
-        if spec.LABEL in df.columns:
-            found = found.join(df.select(key, binary_outcome(F.col(spec.LABEL)).alias("label")), key)
+        if target in df.columns:
+            found = found.join(df.select(key, binary_outcome(F.col(target)).alias("label")), key)
         return _scores(found, key)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -195,26 +205,26 @@ class NeighbourModel:
         return NeighbourModel(_saved(spark, f"{path}/reference"), EncoderModel.load(spark, f"{path}/encoder"))
 
 
-def fit_neighbours(train: DataFrame) -> NeighbourModel:
-    encoder = FeatureEncoder(scale=True).fit(train)
-    return NeighbourModel(knn_inputs(encoder, train, spec.KEY), encoder)
+def fit_neighbours(train: DataFrame, layout: spec.FeatureSpec = spec.DEFAULT_SPEC) -> NeighbourModel:
+    encoder = FeatureEncoder(True, layout).fit(train)
+    return NeighbourModel(knn_inputs(encoder, train, layout.key), encoder)
 
 
 # ----------------------------------------------------------------------------- any family
 
 FITS = {
-    "Decision Tree": lambda train: fit_tree(train, BASELINE_TREE),
-    "Logistic Regression": _fit_logistic,
-    "Random Forest": _fit_forest,
+    "Decision Tree": lambda train, layout=spec.DEFAULT_SPEC: fit_tree(train, BASELINE_TREE, layout),
+    "Logistic Regression": fit_logistic,
+    "Random Forest": fit_forest,
     "KNN": fit_neighbours,
 }
 LOADERS = {"Decision Tree": TreeModel, "Logistic Regression": VectorModel, "Random Forest": VectorModel,
            "KNN": NeighbourModel}
 
 
-def fit(family: str, train: DataFrame):
-    """Fit a family on labelled records."""
-    return FITS[family](train)
+def fit(family: str, train: DataFrame, layout: spec.FeatureSpec = spec.DEFAULT_SPEC):
+    """Fit a family on labelled records; ``layout`` gives the roles of their columns."""
+    return FITS[family](train, layout)
 
 
 def load(spark: SparkSession, path: str, family: str):

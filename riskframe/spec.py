@@ -9,7 +9,7 @@ that a table with a different layout only needs a different spec.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Continuous clinical measurements, in their canonical order.
 NUMERIC = ("age", "trestbps", "chol", "thalach", "oldpeak")
@@ -111,19 +111,20 @@ MODEL_NAMES = ("Logistic Regression", "Decision Tree", "Random Forest", "KNN")
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Column layout of a labelled table: what is numeric, what is a code, what is the label."""
+    """Column roles of a labelled table: its key, its label (above 0 is outcome 1), numerics and codes.
 
+    Codes are whole numbers, or texts that are compared exactly if ``code_type`` is ``string``.
+    """
+
+    key: str = KEY
+    label: str = LABEL
     numeric: tuple[str, ...] = NUMERIC
     codes: tuple[str, ...] = CODES
-    label: str = LABEL
-    key: str = KEY
-    features: tuple[str, ...] = FEATURES
-    numeric_bounds: dict = field(default_factory=lambda: dict(NUMERIC_BOUNDS))
-    code_sets: dict = field(default_factory=lambda: dict(CODE_SETS))
+    code_type: str = "int"
 
     @property
-    def clinical(self) -> tuple[str, ...]:
-        return self.features + (self.label,)
+    def features(self) -> tuple[str, ...]:
+        return self.numeric + self.codes
 
 
 DEFAULT_SPEC = FeatureSpec()
