@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,17 +75,14 @@ class EncoderModel:
         return cols
 
     def transform(self, df: DataFrame, keep: tuple[str, ...] = (), vector: str | None = "features") -> DataFrame:
-        """Encoded inputs as named double columns plus an assembled vector (when ``vector``)."""
+        """Encoded inputs as one vector, or as named double columns if ``vector`` is None."""
         enc = self.encoded_columns()
         cols = [F.col(k) for k in keep]
         if self.label in df.columns:
             cols.append(binary_outcome(F.col(self.label)).alias("label"))
-        cols += [e.alias(n) for n, e in enc]
-        out = df.select(*cols)
-        if vector:
-            out = VectorAssembler(inputCols=[n for n, _ in enc], outputCol=vector,
-                                  handleInvalid="keep").transform(out)
-        return out
+        if vector:  # no names needed, which for text levels could differ in case alone
+            return df.select(*cols, array_to_vector(F.array(*[e for _, e in enc])).alias(vector))
+        return df.select(*cols, *[e.alias(n) for n, e in enc])
 
     def to_json(self) -> str:
         d = asdict(self)

@@ -58,8 +58,8 @@ class TreeModel:
     def _descend(self, df: DataFrame, keep: list[str], value: str) -> DataFrame:
         """The inputs are encoded in one projection, and the tree reads them in the next."""
         inputs = self.encoder.encoded_columns()
-        tree = trees.compile_tree(self.nodes, [f"_in_{name}" for name, _ in inputs], value)
-        staged = df.select(*keep, *[column.alias(f"_in_{name}") for name, column in inputs])
+        tree = trees.compile_tree(self.nodes, [f"_in_{i}" for i in range(len(inputs))], value)
+        staged = df.select(*keep, *[column.alias(f"_in_{i}") for i, (_, column) in enumerate(inputs)])
         return staged.select(*keep, tree.alias("_found"))
 
     def add_scores(self, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -160,9 +160,9 @@ def fit_forest(train: DataFrame, layout: spec.FeatureSpec = spec.DEFAULT_SPEC) -
     """
     encoder = FeatureEncoder(False, layout).fit(train)
     rows = encoder.transform(train)
-    values = rows.agg(*[F.count_distinct(c).alias(c) for c in encoder.numeric]).first()
+    values = train.agg(*[F.count_distinct(c).alias(c) for c in encoder.numeric]).first()
     return VectorModel("Random Forest", RandomForestRegressor(
-        numTrees=100, maxDepth=6, minInstancesPerNode=2, maxBins=max(32, *values) + 1, seed=sampling.SEED,
+        numTrees=100, maxDepth=6, minInstancesPerNode=2, maxBins=max(32, *values) + 2, seed=sampling.SEED,
         featureSubsetStrategy=str(max(1, math.isqrt(len(encoder.names())))), labelCol="label",
         featuresCol="features").fit(rows), encoder)
 

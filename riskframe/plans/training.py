@@ -10,6 +10,7 @@ driver threads so that several distributed jobs run at once on the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import product
@@ -25,6 +26,7 @@ from riskframe.session import read_if_exists, trained_dir
 from riskframe.sources.tables import read_table, write_table
 
 THREADS = 8
+METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
 TUNED = "Tuned Tree"
 
 GRID = {  # in enumeration order: names alphabetical, the last varying fastest
@@ -71,73 +73,83 @@ def family_products(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 # ----------------------------------------------------------------------------- CV and holdout
 
-def _evaluate(scored: DataFrame, groups: list[str], digits=4) -> DataFrame:
+def _evaluate(scored: DataFrame, groups: list[str]) -> DataFrame:
     m = metrics.classification_metrics(scored, groups, digits=None)
     auc = metrics.roc_auc(scored, groups, digits=None)
     return m.join(auc.select(*groups, "roc_auc"), groups, "left")
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Five-fold CV of the four families on the training records."""
-    path = trained_dir(spark, data_dir, "results/cross_validation")
-    saved = read_if_exists(spark, path)
-    if saved is not None:
-        return saved
-    data = labelled(spark, data_dir).where(F.col("split") == "train").persist()
-    jobs = [(fam, k) for fam in spec.MODEL_NAMES for k in range(5)]
+def cross_validate(data: DataFrame, candidates: dict[str, Callable[[DataFrame], object]]) -> DataFrame:
+    """Mean metrics of each candidate over the folds of ``data``, each fitted on the other folds.
+
+    A candidate is a function that fits labelled records and returns a model with ``score(records)``.
+    """
+    jobs = [(name, k) for name in candidates for k in range(sampling.FOLDS)]
 
     def one(job):
-        fam, k = job
-        train = data.where(F.col("fold") != k)
-        test = data.where(F.col("fold") == k)
-        scored = families.fit(fam, train).score(test)
-        return _evaluate(scored.withColumn("model", F.lit(fam)).withColumn("fold", F.lit(k)),
+        name, k = job
+        scored = candidates[name](data.where(F.col("fold") != k)).score(data.where(F.col("fold") == k))
+        return _evaluate(scored.withColumn("model", F.lit(name)).withColumn("fold", F.lit(k)),
                          ["model", "fold"]).collect()
 
     with ThreadPoolExecutor(THREADS) as pool:
         rows = [r for part in pool.map(one, jobs) for r in part]
-    data.unpersist()
-    per_fold = spark.createDataFrame(
+    per_fold = data.sparkSession.createDataFrame(
         [(r["model"], r["fold"], r["accuracy"], r["precision"], r["recall"], r["f1_score"],
           r["roc_auc"]) for r in rows],
         "model string, fold int, accuracy double, precision double, recall double, "
         "f1_score double, roc_auc double")
-    out = per_fold.groupBy("model").agg(
+    return per_fold.groupBy("model").agg(
         F.round(F.avg("accuracy"), 4).alias("cv_accuracy_mean"),
         F.round(F.stddev_pop("accuracy"), 4).alias("cv_accuracy_std"),
         F.round(F.avg("precision"), 4).alias("cv_precision_mean"),
         F.round(F.avg("recall"), 4).alias("cv_recall_mean"),
         F.round(F.avg("f1_score"), 4).alias("cv_f1_mean"),
         F.round(F.avg("roc_auc"), 4).alias("cv_roc_auc_mean"))
-    if write:
-        write_table(out.coalesce(1), path)
-        return spark.read.parquet(path)
-    return out
 
 
-def holdout_scores(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
-    """Test-set scores of each family fitted on the training records; the models are saved and published."""
-    path = trained_dir(spark, data_dir, "results/holdout_scores")
+def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold CV of the four families on the training records."""
+    path = trained_dir(spark, data_dir, "results/cross_validation")
     saved = read_if_exists(spark, path)
     if saved is not None:
         return saved
-    data = labelled(spark, data_dir).persist()
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
+    data = labelled(spark, data_dir).where(F.col("split") == "train").persist()
+    write_table(cross_validate(data, families.FITS).coalesce(1), path)
+    data.unpersist()
+    return spark.read.parquet(path)
 
-    def one(fam):
+
+def fit_and_score(data: DataFrame, candidates: dict[str, Callable[[DataFrame], object]], folders: dict[str, str]) -> DataFrame:
+    """Scores of the test records by each candidate fitted on the train records; each model is saved in its folder."""
+    train, test = (data.where(F.col("split") == part) for part in ("train", "test"))
+
+    def one(name):
         # The fit runs here; the scored test rows stay a lazy DataFrame.
-        model = families.fit(fam, train)
-        model.save(spark, family_dir(spark, data_dir, fam))
-        scored = model.score(test)
-        return scored.select(F.lit(fam).alias("model"), spec.KEY, "label", "prediction",
-                             "probability")
+        model = candidates[name](train)
+        model.save(data.sparkSession, folders[name])
+        return model.score(test).select(F.lit(name).alias("model"), spec.KEY, "label", "prediction", "probability")
 
     with ThreadPoolExecutor(THREADS) as pool:
-        frames = list(pool.map(one, spec.MODEL_NAMES))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        return reduce(DataFrame.unionByName, pool.map(one, candidates))
+
+
+def comparison(scored: DataFrame, validated: DataFrame) -> DataFrame:
+    """Holdout metrics of each model beside its cross-validated accuracy, F1 and recall."""
+    return _evaluate(scored, ["model"]).join(validated, "model").select(
+        "model", *[F.round(c, 4).alias(c) for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
+        F.format_string("%.4f ± %.4f", "cv_accuracy_mean", "cv_accuracy_std").alias("cv_accuracy"),
+        "cv_f1_mean", "cv_recall_mean")
+
+
+def holdout_scores(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Test-set scores of each family fitted on the training records; the models are saved and published."""
+    path = trained_dir(spark, data_dir, "results/holdout_scores")
+    saved = read_if_exists(spark, path)
+    if saved is not None:
+        return saved
+    data = labelled(spark, data_dir).persist()
+    out = fit_and_score(data, families.FITS, family_products(spark, data_dir))
     # Scores go from the executors to the work folder, never through the driver.
     write_table(out, path)
     data.unpersist()
@@ -153,14 +165,7 @@ def compare_models(spark: SparkSession, data_dir: str, publish: bool = True) ->
     if saved is not None:
         return saved
     scored = holdout_scores(spark, data_dir, publish)
-    m = _evaluate(scored, ["model"])
-    cv = cross_validate_models(spark, data_dir)
-    out = m.join(cv, "model").select(
-        "model", *[F.round(c, 4).alias(c) for c in
-                   ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
-        F.format_string("%.4f ± %.4f", "cv_accuracy_mean", "cv_accuracy_std").alias("cv_accuracy"),
-        "cv_f1_mean", "cv_recall_mean")
-    write_table(out.coalesce(1), path)
+    write_table(comparison(scored, cross_validate_models(spark, data_dir)).coalesce(1), path)
     return spark.read.parquet(path)
 
 
