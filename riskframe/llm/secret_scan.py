@@ -25,7 +25,9 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
+# Runs are possessive, so that a literal of many megabytes, such as an embedded image, leaves no trail of steps.
+_STRING = (r'''"{3}[^"\\]*+(?:(?:\\.|"{1,2}(?!"))[^"\\]*+)*+"{3}|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"'''
+           r"""|'{3}[^'\\]*+(?:(?:\\.|'{1,2}(?!'))[^'\\]*+)*+'{3}|'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'""")
 _PREFIXED = rf"""(?:[BFLRUbfru@$]{{1,2}}8?)?(?:{_STRING})"""
 # A type as written between a name and its value: ``str | None``, ``Optional[str]``, ``&'static str``, ``String?``.
 _ONE_TYPE = r"""[&*]{0,2}(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[<\[][^\n=]{0,100}[>\]])?[?!]?(?:\[\w*\]){0,3}"""
@@ -41,11 +43,23 @@ _NAME = re.compile(r"[A-Za-z_][\w.]*")
 _PLACEHOLDER = re.compile(r"\s*(?:(?:\$?\{[^{}]*\}|\$?\{\{[^{}]*\}\}|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*|<[^<>]*>|%\(\w+\)[a-z]|%[a-z]|%\w+%)\s*)+|[*.•_xX-]+")
 # Bare values that name a variable or a type with arguments.
 _REFERENCE = re.compile(r"\$\w|[A-Za-z_][\w.:]*<[A-Z]")
+# Paths of plain words, and addresses without a password.
+_PLACE = re.compile(r"(?:~|\.{1,2})?(?:/[A-Za-z_.-]+){2,}/?|[A-Za-z][\w+.-]*://[^\s@]*")
+# Secrets that stand in a place of their own: between tags, in a setter's call, in an address, in a key file.
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*)>([^<>\n]+)</\1>")
+_CALL = re.compile(rf"""\bset_?([A-Za-z]\w*)\(\s*({_STRING})\s*\)""")
+_ADDRESS = re.compile(r"""\b[A-Za-z][A-Za-z0-9+.-]{0,20}://[^\s:/@"']*:([^\s@/"']+)@""")
+_KEY_FILE = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:[^-]++|-(?!----))++-----END \1-----")
+# A text without any of these assigns nothing.
+_SIGNS = ("=", ":", "</", "(\"", "('", "-----BEGIN")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How much a part of a name suggests that its value is a secret.
 SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "apikey": 1.0,
                    "credential": 0.9, "credentials": 0.9, "token": 0.9, "auth": 0.7, "private": 0.7, "key": 0.7}
+# With one of these at its end, a name tells something about a secret, not the secret itself.
+ABOUT_SECRETS = {"type", "field", "header", "endpoint", "title", "label", "name", "url", "uri", "path", "file", "placeholder",
+                 "hint", "policy", "length", "prefix"}
 CLEAR_NAME = 0.9
 LEAST_LENGTH = 6
 LEAST_SCORE = 0.6
@@ -62,7 +76,10 @@ class Span(NamedTuple):
 
 def name_score(name: str) -> float:
     """How much a name such as ``dbPassword`` or ``API_KEY`` suggests a secret."""
-    return max((SENSITIVE_PARTS.get(part.lower(), 0.0) for part in _NAME_PART.findall(name)), default=0.0)
+    parts = [part.lower() for part in _NAME_PART.findall(name)]
+    if not parts or parts[-1] in ABOUT_SECRETS:
+        return 0.0
+    return max(SENSITIVE_PARTS.get(part, 0.0) for part in parts)
 
 
 def literal_score(literal: str) -> float:
@@ -90,7 +107,7 @@ def secret_score(name: str, literal: str, quoted: bool) -> float:
     may also be a type or another name, so it has to look random.
     """
     score = name_score(name)
-    if not score or _PLACEHOLDER.fullmatch(literal) or not quoted and _REFERENCE.match(literal):
+    if not score or _PLACEHOLDER.fullmatch(literal) or _PLACE.fullmatch(literal) or not quoted and _REFERENCE.match(literal):
         return 0.0
     if score < CLEAR_NAME:
         return score * literal_score(literal)
@@ -99,6 +116,12 @@ def secret_score(name: str, literal: str, quoted: bool) -> float:
     return score * _randomness(literal)
 
 
+def _inside(text: str, start: int, end: int) -> tuple[int, int]:
+    """A string literal without its quotes, of which there may be three on each side."""
+    width = 3 if end - start >= 6 and text[start] * 3 == text[start:start + 3] else 1
+    return start + width, end - width
+
+
 def assigned_literals(text: str) -> list[Span]:
     """Literals that reach a name which suggests a secret, directly or by way of other names."""
     constants: dict[str, list[tuple[int, int]]] = {}
@@ -106,7 +129,7 @@ def assigned_literals(text: str) -> list[Span]:
     for pair in _PAIR.finditer(text):
         name, strings, bare = pair.groups()
         if strings:
-            places = [(m.start() + 1, m.end() - 1) for m in _LITERAL.finditer(text, *pair.span(2))]
+            places = [_inside(text, *m.span()) for m in _LITERAL.finditer(text, *pair.span(2))]
         elif _NAME.fullmatch(bare) and bare in constants:
             places = constants[bare]
         else:
@@ -115,6 +138,13 @@ def assigned_literals(text: str) -> list[Span]:
         score = secret_score(name, "".join(text[a:b] for a, b in places), text[places[0][0] - 1] in "\"'")
         if score >= LEAST_SCORE:
             found |= {place: max(score, found.get(place, 0.0)) for place in places if place[0] < place[1]}
+    for pattern in (_ELEMENT, _CALL):
+        for match in pattern.finditer(text):
+            a, b = _inside(text, *match.span(2)) if pattern is _CALL else match.span(2)
+            if secret_score(match[1], text[a:b], True) >= LEAST_SCORE:
+                found[a, b] = name_score(match[1])
+    found |= {match.span(1): 1.0 for match in _ADDRESS.finditer(text) if not _PLACEHOLDER.fullmatch(match[1])}
+    found |= {match.span(): 1.0 for match in _KEY_FILE.finditer(text)}
     return [Span("literal", a, b, score) for (a, b), score in found.items()]
 
 
@@ -130,7 +160,7 @@ def find_secrets(text: str) -> list[Span]:
     if "AKIA" in text:
         spans += [Span("access", *m.span(), 1.0) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [Span("hex", *m.span(), 1.0) for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if any(sign in text for sign in _SIGNS):
         known = sorted((span.start, span.end) for span in spans)
         at = reach = 0
         for span in sorted(assigned_literals(text), key=lambda span: span.start):
