@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe import spec
-from riskframe.plans import backtest, candidates, families, orders, training
+from riskframe.plans import backtest, candidates, families, orders, retraining, training
 
 
 def test_supplied_models_do_not_affect_each_other(spark, small_dir):
@@ -78,3 +78,27 @@ def test_other_families_take_roles_too(spark, tmp_path, family):
     model.save(spark, str(tmp_path / "model"))
     found = families.load(spark, str(tmp_path / "model"), family).score(records)
     assert found.where("label = prediction").count() > 50
+
+
+def test_retrained_trees_are_in_force_from_the_next_quarter(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        retraining.score_with_model_in_force(spark, str(tmp_path))
+    for name, until in (("patient_records", "visit_ts < '2024-04-01'"), ("score_requests", "true")):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").where(until).write.parquet(str(tmp_path / f"{name}.parquet"))
+    history = retraining.promote_retrained_model(spark, str(tmp_path)).orderBy("run").collect()
+    published = None
+    for row in history:
+        assert row["published_run"] == published
+        assert row["promoted"] == (published is None or row["roc_auc"] > row["published_auc"])
+        published = row["run"] if row["promoted"] else published
+    assert len(history) >= 3 and history[0]["promoted"]
+    found = retraining.score_with_model_in_force(spark, str(tmp_path)).join(
+        spark.read.parquet(str(tmp_path / "score_requests.parquet")).select("request_id", backtest.utc_quarter(F.col("submitted_at")).alias("quarter")), "request_id")
+    runs = {}
+    for row in found.select("quarter", "run").distinct().collect():
+        assert row["quarter"] not in runs
+        runs[row["quarter"]] = row["run"]
+    for quarter, run in runs.items():
+        earlier = [row["run"] for row in history if row["promoted"] and row["quarter"] < quarter]
+        assert run == (max(earlier) if earlier else None)
+    assert found.where("run is null and risk_level != 'Unknown'").isEmpty() and found.where("predicted_risk_class = 1").count() > 10
