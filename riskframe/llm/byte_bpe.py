@@ -128,8 +128,10 @@ def _codec(content: bytes) -> WordCodec:
     table = PerfectHash(word_hashes(data, np.cumsum(sizes) - sizes, sizes))
     whole = [(ranks[token],) for token in tokens]
 
-    def encode_words(words: list[bytes], hashes: np.ndarray) -> list:
-        return [whole[k] if k >= 0 else merge_bytes(word, ranks)
+    def encode_words(words: list[bytes], hashes: np.ndarray | None) -> list:
+        if hashes is None:
+            return [(ranks[word],) if word in ranks else merge_bytes(word, ranks) for word in words]
+        return [whole[k] if k >= 0 and tokens[k] == word else merge_bytes(word, ranks)
                 for word, k in zip(words, table.find(hashes).tolist())]
 
     return WordCodec(encode_words)

@@ -5,8 +5,9 @@ The split pattern of these vocabularies takes, from left to right, an English co
 front if there is one), or white space, whose last character is left to the next word.
 ``pretoken_starts`` finds the same cuts with whole-array operations on the UTF-8 bytes.
 
-Words repeat, so ``WordCodec`` encodes each distinct word once and remembers its ids by a 64-bit
-hash.  What it remembers is bounded; when it is full it starts anew.
+Words repeat, so ``WordCodec`` encodes each distinct word once and remembers it with its ids.  It
+finds words by a 64-bit hash and then compares their bytes.  What it remembers is bounded; when it is
+full it starts anew.
 """
 
 from __future__ import annotations
@@ -102,14 +103,36 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return out
 
 
+def same_words(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+               other: np.ndarray, other_starts: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Whether each word has the same bytes as its counterpart; both arrays need eight spare bytes at the end."""
+    eight, other_eight = (np.ndarray((len(d) - 7,), "<u8", d.data, strides=(1,)) for d in (data, other))
+    masks = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+    same = sizes == other_sizes
+    live = np.flatnonzero(same)
+    for at in range(0, 64, 8):
+        left = sizes[live] - at
+        differ = (eight[starts[live] + at] ^ other_eight[other_starts[live] + at]) & masks[np.minimum(left, 8)] != 0
+        same[live[differ]] = False
+        live = live[~differ & (left > 8)]
+        if not len(live):
+            return same
+    for k in live:
+        same[k] = np.array_equal(data[starts[k]:starts[k] + sizes[k]], other[other_starts[k]:other_starts[k] + sizes[k]])
+    return same
+
+
 class WordCodec:
     """Encodes texts word by word, each distinct word once.
 
     ``encode_words`` gets the distinct words that are not remembered, with their hashes, and
-    returns the ids of each.  At most about ``room`` words are remembered.
+    returns the ids of each.  At most about ``room`` words, or ``ROOM_BYTES`` of them, are remembered.
+    Where two words share a hash, the words around them are encoded without any hashes.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes], np.ndarray], Sequence[Sequence[int]]],
+    ROOM_BYTES = 50_000_000
+
+    def __init__(self, encode_words: Callable[[list[bytes], np.ndarray | None], Sequence[Sequence[int]]],
                  room: int = 1_000_000):
         self._encode_words = encode_words
         self._room = room
@@ -121,6 +144,9 @@ class WordCodec:
         self._begin = np.empty(0, np.int64)
         self._size = np.empty(0, np.int64)
         self._ids = np.empty(0, np.int32)
+        self._text = np.zeros(8, np.uint8)  # the remembered words in a row, and eight spare bytes
+        self._text_begin = np.empty(0, np.int64)
+        self._text_size = np.empty(0, np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         ids = self._encode_words(words, hashes)
@@ -133,6 +159,18 @@ class WordCodec:
         self._known, self._row = known[order], row[order]
         self._begin, self._size = np.concatenate([self._begin, begin]), np.concatenate([self._size, size])
         self._ids = np.concatenate([self._ids, flat])
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        self._text_begin = np.concatenate([self._text_begin, len(self._text) - 8 + np.cumsum(length) - length])
+        self._text_size = np.concatenate([self._text_size, length])
+        self._text = np.concatenate([self._text[:-8], np.frombuffer(b"".join(words) + bytes(8), np.uint8)])
+
+    def _encode_plainly(self, text: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has, with nothing but the words to tell them apart."""
+        words = [text[s:s + n] for s, n in zip(starts.tolist(), sizes.tolist())]
+        distinct = list(dict.fromkeys(words))
+        known = dict(zip(distinct, self._encode_words(distinct, None)))
+        found = [known[word] for word in words]
+        return np.array([i for ids in found for i in ids], np.int32), np.array(list(map(len, found)), np.int64)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
@@ -143,7 +181,7 @@ class WordCodec:
             starts = pretoken_starts(part, own)
             sizes = np.diff(starts, append=high - low)
             hashes, first, word = np.unique(word_hashes(part, starts, sizes), return_index=True, return_inverse=True)
-            if len(self._known) > self._room:
+            if len(self._known) > self._room or len(self._text) > self.ROOM_BYTES:
                 self._forget()
             at = np.searchsorted(self._known, hashes)
             new = np.ones(len(hashes), bool)
@@ -156,7 +194,11 @@ class WordCodec:
                 at = np.searchsorted(self._known, hashes)
             row = self._row[at][word]
             size = self._size[row]
-            ids.append(self._ids[spread_ranges(self._begin[row], size)])
+            if same_words(part, starts, sizes, self._text, self._text_begin[row], self._text_size[row]).all():
+                ids.append(self._ids[spread_ranges(self._begin[row], size)])
+            else:
+                plain, size = self._encode_plainly(part.tobytes(), starts, sizes)
+                ids.append(plain)
             ends = np.concatenate([[0], np.cumsum(size)])
             counts.append(np.diff(ends[np.searchsorted(starts, own)]))
         return np.concatenate(ids), np.cumsum(np.concatenate(counts))

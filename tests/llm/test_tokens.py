@@ -9,8 +9,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from riskframe.llm import byte_bpe, packing, token_counts
+from riskframe.llm import byte_bpe, packing, pretokens, token_counts
 from riskframe.llm.frames import utf8_buffers
 
 pa = pytest.importorskip("pyarrow")
@@ -40,6 +41,25 @@ def test_encoding_equals_tiktoken():
         assert ids[bounds[k]:bounds[k + 1]].tolist() == wanted.encode_ordinary(text), text
 
 
+@pytest.mark.parametrize("texts", [["wfauxnleaaaaaabe ecaiouepfscilpxz"], ["wfauxnleaaaaaabe", "ecaiouepfscilpxz", "wfauxnleaaaaaabe"]])
+def test_words_that_share_a_hash_keep_their_own_ids(texts):
+    """The words are made up so that their hashes are equal."""
+    import tiktoken
+
+    data, bounds = utf8_buffers(pa.array(["wfauxnleaaaaaabe", "ecaiouepfscilpxz"]))
+    hashes = pretokens.word_hashes(data, bounds[:-1], np.diff(bounds))
+    assert hashes[0] == hashes[1]
+    ranks = _file("byte_bpe_50k.tiktoken")
+    wanted = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.parse_ranks(ranks), special_tokens={})
+    plain = Tokenizer.from_str(_file("byte_bpe_50k.json").decode())
+    for part in (texts, texts[::-1]):
+        for codec, encode in ((byte_bpe._codec(ranks), wanted.encode_ordinary), (packing._codec(_file("byte_bpe_50k.json").decode()),
+                                                                               lambda text: plain.encode(text, add_special_tokens=False).ids)):
+            for batch in ([text] for text in part) if len(part) > 1 else (part,):
+                ids, ends = codec.encode(*utf8_buffers(pa.array(batch)))
+                assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [encode(text) for text in batch]
+
+
 def test_perfect_hash_fills_every_slot_and_rejects_strangers():
     keys = np.random.default_rng(1).integers(1, 2**63, 5_000).astype(np.uint64)
     table = byte_bpe.PerfectHash(keys)
