@@ -39,11 +39,13 @@ def require_columns(df: DataFrame, expected=spec.CLINICAL) -> DataFrame:
     return df.toDF(*[normalise_name(c) for c in df.columns])
 
 
-def parse_intake(df: DataFrame, columns=spec.CLINICAL, with_counts: bool = True) -> DataFrame:
+def parse_intake(df: DataFrame, columns=spec.CLINICAL, with_counts: bool = True, lost_is_junk: bool = False) -> DataFrame:
     """Typed clinical values in place of the raw text, other columns unchanged.
 
     Adds n_missing (values null, empty or a missing token) and n_junk (values
-    that are none of these and no number) when ``with_counts``.  Trimming and
+    that are none of these and no number) when ``with_counts``.  With
+    ``lost_is_junk``, numbers too large for a code column, which become null,
+    count as junk too.  Trimming and
     parsing happen in their own projections so each regex runs once per value.
     """
     others = [c for c in df.columns if c not in columns]
@@ -58,7 +60,8 @@ def parse_intake(df: DataFrame, columns=spec.CLINICAL, with_counts: bool = True)
     cols: list[Column] = [typed.get(c, F.col(c)) for c in df.columns]
     if with_counts:
         n_missing = sum((F.col(f"_m_{c}").cast("int") for c in columns), F.lit(0))
-        n_junk = sum(((~F.col(f"_m_{c}") & F.col(f"_d_{c}").isNull()).cast("int") for c in columns),
+        read = {c: F.col(f"_d_{c}").try_cast("int") if lost_is_junk and c not in spec.NUMERIC else F.col(f"_d_{c}") for c in columns}
+        n_junk = sum(((~F.col(f"_m_{c}") & read[c].isNull()).cast("int") for c in columns),
                      F.lit(0))
         cols += [n_missing.cast("int").alias("n_missing"), n_junk.cast("int").alias("n_junk")]
     return parsed.select(*cols)

@@ -88,6 +88,19 @@ def test_absent_column_fails_every_row_as_missing(spark):
         (False, "age", "missing")] * 2
 
 
+def test_codes_too_large_count_as_junk_if_asked(spark):
+    row = {c: "1" for c in spec.CLINICAL} | {"ca": "99999999999", "chol": "99999999999", "sex": "?"}
+    df = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    counts = [cleaning.parse_intake(df, lost_is_junk=lost).first() for lost in (False, True)]
+    assert [(r["ca"], r["n_missing"], r["n_junk"]) for r in counts] == [(None, 1, 0), (None, 1, 1)]
+
+
+def test_absent_column_is_reported_before_other_failures(spark):
+    df = _requests(spark, [dict(LOW, age="200"), LOW]).drop("thal")
+    rows = validate(df, keep=("request_id",)).collect()
+    assert [(r["error_field"], r["error_code"]) for r in rows] == [("thal", "missing")] * 2
+
+
 def test_risk_levels_at_the_cut_offs(spark):
     df = spark.createDataFrame([(0.39996,), (0.40,), (0.6999,), (0.70,)], "p double")
     assert [r[0] for r in df.select(risk_level(F.col("p"))).collect()] == [
