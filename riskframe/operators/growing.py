@@ -8,23 +8,27 @@ while its tree allows it, also when the split gains nothing; leaves of equal cla
 The rows and the node table stay in Spark.  Each level is written to the work folder, which cuts
 its lineage.  Windows run over the distinct values of one input in one node, never over its rows.
 
-Once few enough rows reach a node, one task grows everything below it from them.  So only the upper
-levels of a large table's trees take a pass over the rows each.
+Once few enough rows reach a node, one task grows everything below it from them, for all trees that
+share the node.  So only the upper levels of a large table's trees take a pass over the rows each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.session import materialise
 
 TASK_ROWS = 200_000  # a node with at most so many rows is finished by one task
+LEVEL_ROWS = 500_000  # rows that a task splits at once
+MOST_TASKS = 2_000
 
 NODES = ("part int, growth int, node string, parent string, depth int, n0 long, n1 long, held0 long, held1 long, "
          "parent_rows long, w0 double, w1 double, impurity double, gain double, input int, threshold double, left string, "
@@ -59,13 +63,40 @@ def _weigh(growths: list[Growth]) -> tuple[Column, Column]:
     return tuple(F.when(balanced & (F.col(c) > 0), total / (2 * F.col(c))).otherwise(1.0) for c in ("root0", "root1"))
 
 
+def _count_values(n_numeric: int) -> Callable:
+    """Counts outcomes per node, input and value within each batch; an indicator is counted where it is 1."""
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            nodes = batch.column("node").dictionary_encode()
+            node, label = nodes.indices.to_numpy().astype(np.int64), batch.column("label").to_numpy()
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            row, mark = np.nonzero(x[:, n_numeric:])
+            found = []
+            for k in range(n_numeric):
+                values, rank = np.unique(x[:, k], return_inverse=True)
+                counts = np.bincount((node * len(values) + rank) * 2 + label, minlength=2 * len(values) * len(nodes.dictionary))
+                counts = counts.reshape(-1, 2)
+                seen = np.flatnonzero(counts.any(axis=1))
+                found.append((seen // len(values), np.full(len(seen), k), values[seen % len(values)], *counts[seen].T))
+            marks = x.shape[1] - n_numeric
+            counts = np.bincount((node[row] * marks + mark) * 2 + label[row], minlength=2 * marks * len(nodes.dictionary)).reshape(-1, 2)
+            seen = np.flatnonzero(counts.any(axis=1))
+            if len(seen):
+                found.append((seen // marks, n_numeric + seen % marks, np.ones(len(seen)), *counts[seen].T))
+            at, column, value, c0, c1 = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([nodes.dictionary.take(pa.array(at)), pa.array(column, pa.int32()), pa.array(value),
+                                              pa.array(c0), pa.array(c1)], ["node", "input", "value", "c0", "c1"])
+    return run
+
+
 def _best_splits(rows: DataFrame, here: DataFrame, growths: list[Growth], n_numeric: int) -> DataFrame:
     """(node, growth, gain, input, threshold): ties go to the earlier input, then the smaller threshold."""
-    cells = F.filter(F.transform("x", lambda v, i: F.struct(i.alias("input"), v.alias("value"))),
-                     lambda c: (c["input"] < n_numeric) | (c["value"] != 0))
-    counts = rows.where(~F.col("held_out")).select("node", "label", F.explode(cells).alias("cell")).groupBy(
-        "node", "cell.input", "cell.value").agg(F.count_if(F.col("label") == 0).alias("c0"),
-                                               F.count_if(F.col("label") == 1).alias("c1"))
+    # Counting each batch first leaves far fewer rows to shuffle than one for each input of each record.
+    fitted = rows.where(~F.col("held_out")).join(F.broadcast(here.select("node")), "node").select("node", "label", "x")
+    counts = fitted.mapInArrow(_count_values(n_numeric), "node string, input int, value double, c0 long, c1 long").groupBy(
+        "node", "input", "value").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
     upward = Window.partitionBy("node", "input").orderBy("value")
     numeric = F.col("input") < n_numeric
     sums = counts.select("*", F.sum("c0").over(upward).alias("below0"), F.sum("c1").over(upward).alias("below1"),
@@ -104,71 +135,184 @@ def _impurities(entropy: bool, zero: np.ndarray, one: np.ndarray) -> np.ndarray:
     return 1 - p * p - q * q
 
 
-def _best_split(x: np.ndarray, label: np.ndarray, growth: Growth, weights: tuple[float, float],
-                n_numeric: int) -> tuple[float, int, float] | None:
-    """(gain, input, threshold) of one node from its rows, by the rules of ``_best_splits``."""
-    count, ones = len(label), int(label.sum())
-    lefts, left_ones, inputs, thresholds = [], [], [], []
-    for k in range(n_numeric):
-        order = np.argsort(x[:, k], kind="stable")
-        value = x[order, k]
-        last = np.flatnonzero(value[1:] != value[:-1])
-        lefts.append(last + 1)
-        left_ones.append(np.cumsum(label[order])[last])
-        inputs.append(np.full(len(last), k))
-        thresholds.append((value[last] + value[last + 1]) / 2)
-    marked = x[:, n_numeric:]
-    lefts.append(count - marked.sum(axis=0))
-    left_ones.append(ones - label @ marked)
-    inputs.append(np.arange(n_numeric, x.shape[1]))
-    thresholds.append(np.full(marked.shape[1], 0.5))
-    left, left1, column, threshold = map(np.concatenate, (lefts, left_ones, inputs, thresholds))
-    allowed = (left >= growth.min_samples_leaf) & (count - left >= growth.min_samples_leaf) & (left < count)
-    if not allowed.any():
-        return None
-    left, left1, column, threshold = left[allowed], left1[allowed], column[allowed], threshold[allowed]
-    w0, w1 = weights
-    l0, l1 = (left - left1) * w0, left1 * w1
-    n0, n1 = (count - ones) * w0, ones * w1
-    entropy, total = growth.criterion == "entropy", n0 + n1
-    gain = (_impurities(entropy, np.array(n0), np.array(n1)) - (l0 + l1) / total * _impurities(entropy, l0, l1)
-            - (total - l0 - l1) / total * _impurities(entropy, n0 - l0, n1 - l1))
-    best = int(np.argmax(np.round(gain, 12)))  # the first of equal gains: earlier input, smaller threshold
-    return max(float(np.round(gain[best], 12)), 0.0), int(column[best]), float(threshold[best])
-
-
-def _finish(rows: pa.Table, start: dict, growth: Growth, n_numeric: int, max_depth: int | None,
-            min_samples_split: int) -> pa.Table:
-    """The nodes of one tree from a node down, grown from all rows that reach it."""
-    x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
-    label, held = rows.column("label").to_numpy().astype(np.int64), rows.column("held_out").to_numpy()
+@dataclass
+class _Level:
+    """Nodes of equal depth below one start node, and the rows that reach them."""
+    depth: int
+    ids: np.ndarray
+    parents: np.ndarray      # -1 at the start
+    parent_rows: np.ndarray
+    trees: np.ndarray        # for each node, which trees have it
+    rows: np.ndarray         # positions in the task's table; a row is repeated where trees part ways
+    at: np.ndarray           # the node of each of them
+
+    def halves(self) -> list[_Level]:
+        """The same nodes in two parts of about as many rows."""
+        sizes = np.cumsum(np.bincount(self.at, minlength=len(self.ids)))
+        cut = min(max(int(np.searchsorted(sizes, len(self.at) / 2)), 1), len(self.ids) - 1)
+        low = self.at < cut
+        return [_Level(self.depth, self.ids[nodes], self.parents[nodes], self.parent_rows[nodes], self.trees[nodes],
+                       self.rows[side], self.at[side] - (nodes.start or 0))
+                for nodes, side in ((slice(cut, None), ~low), (slice(None, cut), low))]
+
+
+class _Table:
+    """All rows that reach a start node, numeric values replaced by their ranks."""
+
+    def __init__(self, rows: pa.Table, n_numeric: int):
+        self.x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        self.label, self.held = rows.column("label").to_numpy().astype(np.int64), rows.column("held_out").to_numpy().astype(bool)
+        self.numeric = [np.unique(self.x[:, k], return_inverse=True) for k in range(n_numeric)]
+        marked = self.x[:, n_numeric:] != 0
+        self.marks = marked.shape[1]
+        row, mark = np.nonzero(marked)
+        counts = marked.sum(axis=1)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.marked = np.full((int(counts.max(initial=0)), len(self.x)), self.marks)  # its indicators, then a filler
+        self.marked[place, row] = mark
+
+    def splits(self, rows: np.ndarray, at: np.ndarray, fitted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(node, left, left_ones, input, threshold) of every possible split, by input and threshold within a node.
+
+        ``fitted`` has the rows per outcome of each node.
+        """
+        label, total = self.label[rows], fitted.sum(axis=1)
+        before, ones_before = np.cumsum(total) - total, np.cumsum(fitted[:, 1]) - fitted[:, 1]
+        found = []
+        for k, (values, rank) in enumerate(self.numeric):
+            cells = ((at * len(values) + rank[rows]) << 1) | label
+            cells.sort()
+            ones = np.cumsum(cells & 1)
+            cells >>= 1
+            last = np.flatnonzero(cells[1:] != cells[:-1])
+            node, value = np.divmod(cells[last], len(values))
+            after, following = np.divmod(cells[last + 1], len(values))
+            inside = node == after
+            last, node = last[inside], node[inside]
+            found.append((node, last + 1 - before[node], ones[last] - ones_before[node], np.full(len(node), k),
+                          (values[value[inside]] + values[following[inside]]) / 2))
+        counts, width = np.zeros(len(total) * (self.marks + 1) * 2, np.int64), (self.marks + 1) * 2
+        for mark in self.marked:
+            counts += np.bincount(at * width + mark[rows] * 2 + label, minlength=len(counts))
+        right = counts.reshape(len(total), -1, 2)[:, :self.marks]
+        size = right.sum(axis=2)
+        node, mark = np.nonzero((size > 0) & (size < total[:, None]))
+        found.append((node, total[node] - size[node, mark], fitted[node, 1] - right[node, mark, 1],
+                      mark + len(self.numeric), np.full(len(node), 0.5)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _choose(splits: tuple[np.ndarray, ...], fitted: np.ndarray, trees: np.ndarray, growths: list[Growth],
+            weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the best split of each node in each tree, or -1, and its gain, by the rules of ``_best_splits``."""
+    node, left, left_ones = splits[:3]
+    right = fitted.sum(axis=1)[node] - left
+    chosen, gains = np.full(trees.shape, -1), np.zeros(trees.shape)
+    for kind in dict.fromkeys((g.criterion, g.balanced) for g in growths):
+        alike = [i for i, g in enumerate(growths) if (g.criterion, g.balanced) == kind]
+        here = np.flatnonzero(trees[:, alike].any(axis=1)[node])
+        at, (w0, w1), entropy = node[here], weights[alike[0]], kind[0] == "entropy"
+        n0, n1 = fitted[:, 0] * w0, fitted[:, 1] * w1
+        whole, total = _impurities(entropy, n0, n1)[at], (n0 + n1)[at]
+        l0, l1 = (left - left_ones)[here] * w0, left_ones[here] * w1
+        gain = np.round(whole - (l0 + l1) / total * _impurities(entropy, l0, l1)
+                        - (total - l0 - l1) / total * _impurities(entropy, n0[at] - l0, n1[at] - l1), 12)
+        smaller = np.minimum(left, right)[here]
+        for i in alike:
+            allowed = np.flatnonzero((smaller >= growths[i].min_samples_leaf) & trees[at, i])
+            nodes, gained = at[allowed], gain[allowed]
+            best = np.full(len(trees), -np.inf)
+            np.maximum.at(best, nodes, gained)
+            first = np.flatnonzero(gained == best[nodes])[::-1]  # of equal gains the first is written last
+            chosen[nodes[first], i] = here[allowed[first]]
+            gains[nodes[first], i] = np.maximum(gained[first], 0.0)
+    return chosen, gains
+
+
+def _finish(rows: pa.Table, start: dict, growths: list[Growth], n_numeric: int, max_depth: int | None,
+            min_samples_split: int, scored: bool) -> pa.Table:
+    """The nodes of all trees that share a start node from there down, grown from all rows that reach it.
+
+    All nodes of a level are split by the same array operations, and trees share nodes while they take
+    the same splits.  If only held-out rows are ``scored``, nodes that none of them reaches stay leaves.
+    """
+    table, growths = _Table(rows, n_numeric), [growths[i] for i in start["growths"]]
     roots = start["root0"], start["root1"]
-    weights = tuple(sum(roots) / (2 * r) if growth.balanced and r else 1.0 for r in roots)
-    found, stack = [], [(start["node"], start["parent"], start["parent_rows"], start["depth"], np.arange(len(label)))]
+    weights = np.array([[sum(roots) / (2 * r) if g.balanced and r else 1.0 for r in roots] for g in growths])
+    entropy = np.array([g.criterion == "entropy" for g in growths])
+    found, known = [], 1
+    stack = [_Level(start["depth"], np.zeros(1, np.int64), np.full(1, -1), np.zeros(1, np.int64), np.ones((1, len(growths)), bool),
+                    np.arange(rows.num_rows), np.zeros(rows.num_rows, np.int64))]
     while stack:
-        node, parent, parent_rows, depth, here = stack.pop()
-        fitted = here[~held[here]]
-        n, kept = np.bincount(label[fitted], minlength=2), np.bincount(label[here[held[here]]], minlength=2)
-        split = None
-        if n.all() and n.sum() >= min_samples_split and (max_depth is None or depth < max_depth):
-            split = _best_split(x[fitted], label[fitted], growth, weights, n_numeric)
-        gain, column, threshold = split or (None, None, None)
-        left, right = (node + "l", node + "r") if split else (None, None)
-        found.append({
-            "part": start["part"], "growth": start["growth"], "node": node, "parent": parent, "depth": depth,
-            "n0": int(n[0]), "n1": int(n[1]), "held0": int(kept[0]), "held1": int(kept[1]), "parent_rows": parent_rows,
-            "w0": weights[0], "w1": weights[1],
-            "impurity": float(_impurities(growth.criterion == "entropy", n[0] * weights[0], n[1] * weights[1])),
-            "gain": gain, "input": column, "threshold": threshold, "left": left, "right": right})
-        if split:
-            goes_left = x[here, column] <= threshold
-            stack += [(right, node, int(n.sum()), depth + 1, here[~goes_left]), (left, node, int(n.sum()), depth + 1, here[goes_left])]
+        level = stack.pop()
+        if len(level.rows) > LEVEL_ROWS and len(level.ids) > 1:
+            stack += level.halves()
+            continue
+        held = table.held[level.rows]
+        counts = np.bincount(level.at * 4 + held * 2 + table.label[level.rows], minlength=4 * len(level.ids)).reshape(-1, 2, 2)
+        fitted, kept = counts[:, 0], counts[:, 1]
+        total = fitted.sum(axis=1)
+        mixed = (fitted > 0).all(axis=1) & (total >= min_samples_split) & (max_depth is None or level.depth < max_depth)
+        if scored:
+            mixed &= kept.any(axis=1)
+        chosen, gains = np.full(level.trees.shape, -1), np.zeros(level.trees.shape)
+        column, threshold = np.zeros(1, np.int64), np.zeros(1)
+        if mixed.any():
+            place = np.cumsum(mixed) - 1
+            used = mixed[level.at] & ~held
+            splits = table.splits(level.rows[used], place[level.at[used]], fitted[mixed])
+            chosen[mixed], gains[mixed] = _choose(splits, fitted[mixed], level.trees[mixed], growths, weights)
+            column, threshold = splits[3:]
+        node, tree = np.nonzero(level.trees)
+        split = chosen[node, tree]
+        taken, child = np.unique(split[split >= 0], return_inverse=True)
+        if len(taken):  # in the order of their nodes
+            parent = np.zeros(len(taken), np.int64)
+            parent[child] = node[split >= 0]
+            order = np.argsort(parent, kind="stable")
+            taken, parent, child = taken[order], parent[order], np.argsort(order)[child]
+        left = np.full(len(node), -1)
+        left[split >= 0] = known + 2 * child
+        w0, w1 = fitted[node, 0] * weights[tree, 0], fitted[node, 1] * weights[tree, 1]
+        if not len(column):  # nothing can be split
+            column, threshold = np.zeros(1, np.int64), np.zeros(1)
+        found.append((tree, level.ids[node], level.parents[node], np.full(len(node), level.depth), *fitted[node].T, *kept[node].T,
+                      level.parent_rows[node], np.where(entropy[tree], _impurities(True, w0, w1), _impurities(False, w0, w1)),
+                      gains[node, tree], column[split], threshold[split], left))
+        if not len(taken):
+            continue
+        ways = np.bincount(parent, minlength=len(level.ids))
+        copies = ways[level.at]
+        again = np.repeat(np.arange(len(copies)), copies)
+        way = (np.cumsum(ways) - ways)[level.at[again]] + np.arange(len(again)) - (np.cumsum(copies) - copies)[again]
+        reaching = level.rows[again]
+        goes_right = ~(table.x[reaching, column[taken[way]]] <= threshold[taken[way]])
+        trees = np.zeros((len(taken), len(growths)), bool)
+        trees[child, tree[split >= 0]] = True
+        stack.append(_Level(level.depth + 1, known + np.arange(2 * len(taken)), np.repeat(level.ids[parent], 2),
+                            np.repeat(total[parent], 2), np.repeat(trees, 2, axis=0), reaching, 2 * way + goes_right))
+        known += 2 * len(taken)
+    tree, node, parent, depth, n0, n1, held0, held1, parent_rows, impurity, gain, column, threshold, left = map(np.concatenate, zip(*found))
+
+    def name(ids: np.ndarray) -> pa.Array:
+        below = pc.binary_join_element_wise(start["node"], pc.cast(pa.array(ids, mask=ids < 0), pa.string()), "-")
+        return pc.if_else(pa.array(ids == 0), start["node"], below)
+
+    top, leaf = node == 0, left < 0
+    columns = {
+        "part": np.full(len(node), start["part"]), "growth": np.array(start["growths"])[tree], "node": name(node),
+        "parent": pc.if_else(pa.array(top), pa.scalar(start["parent"], pa.string()), name(parent)), "depth": depth,
+        "n0": n0, "n1": n1, "held0": held0, "held1": held1,
+        "parent_rows": pc.if_else(pa.array(top), pa.scalar(start["parent_rows"], pa.int64()), pa.array(parent_rows)),
+        "w0": weights[tree, 0], "w1": weights[tree, 1], "impurity": impurity, "gain": pa.array(gain, mask=leaf),
+        "input": pa.array(column, mask=leaf), "threshold": pa.array(threshold, mask=leaf),
+        "left": name(left), "right": name(np.where(leaf, -1, left + 1))}
     kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
-    return pa.Table.from_pylist(found, pa.schema([(name, kinds[kind]) for name, kind in map(str.split, NODES.split(", "))]))
+    return pa.table(columns).cast(pa.schema([(name, kinds[kind]) for name, kind in map(str.split, NODES.split(", "))]))
 
 
 def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int | None = None,
-         min_samples_split: int = 2) -> DataFrame:
+         min_samples_split: int = 2, digest: Callable[[pa.Table], pa.Table] | None = None, schema: str = NODES) -> DataFrame:
     """Node table of one tree for each part of the rows and each way of growing.
 
     ``rows`` has part (int), held_out (boolean), label (0 or 1) and x (array of double without
@@ -180,6 +324,10 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
     n1 (rows per outcome), held0 and held1 (the same, held out), parent_rows, w0 and w1 (weights of
     the outcomes), impurity, and for inner nodes gain, input, threshold, left and right.  Rows whose
     input is at most the threshold go left.
+
+    With a ``digest``, the result has what it makes of the node table instead, in rows of ``schema``.
+    It is given the nodes in pieces.  It can only ask where held-out rows end up: below nodes that none
+    of them reaches, nothing is grown.
     """
     rows = materialise(rows.withColumn("node", F.col("part").cast("string")), "rows")
     fitted, levels, depth = ~F.col("held_out"), [], 0
@@ -190,22 +338,29 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
     total = F.col("n0") + F.col("n1") + F.col("held0") + F.col("held1")
 
     def finish(reaching: pa.Table, start: pa.Table) -> pa.Table:
-        from_here = start.to_pylist()[0]
-        return _finish(reaching, from_here, growths[from_here["growth"]], n_numeric, max_depth, min_samples_split)
+        nodes = _finish(reaching, start.to_pylist()[0], growths, n_numeric, max_depth, min_samples_split, digest is not None)
+        return digest(nodes) if digest else nodes
+
+    def digested(batches):
+        for batch in batches:
+            yield from digest(pa.Table.from_batches([batch])).to_batches()
 
     while True:
         counts = rows.groupBy("node").agg(*[
             F.count_if(who & (F.col("label") == k)).alias(f"{name}{k}")
             for who, name in ((fitted, "n"), (~fitted, "held")) for k in (0, 1)])
         here = materialise(reached.join(counts, "node").withColumn("depth", F.lit(depth)), f"nodes-{depth}")
-        small = here.where(total <= TASK_ROWS).withColumn("growth", F.explode("growths"))
-        ends = small.select("node", "growth", "part", "parent", "parent_rows", "root0", "root1", "depth")
-        below = rows.join(small.select("node", F.col("growth").alias("growth")), "node").groupBy("node", "growth").cogroup(
-            ends.groupBy("node", "growth")).applyInArrow(finish, NODES)
-        levels.append(materialise(below, f"subtrees-{depth}"))
+        small = here.where(total <= TASK_ROWS)
+        # Spark would put small shuffles into few tasks, but growing takes far longer than reading.
+        tasks = min(2 * small.count(), MOST_TASKS)
+        if tasks:
+            ends = small.select("node", "growths", "part", "parent", "parent_rows", "root0", "root1", "depth")
+            below = rows.join(F.broadcast(small.select("node")), "node").repartition(tasks, "node").groupBy("node").cogroup(
+                ends.repartition(tasks, "node").groupBy("node")).applyInArrow(finish, schema)
+            levels.append(materialise(below, f"subtrees-{depth}"))
         large = here.where(total > TASK_ROWS)
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
+            break
         w0, w1 = _weigh(growths)
         nodes = large.withColumn("growth", F.explode("growths")).drop("growths").select(
             "*", w0.alias("w0"), w1.alias("w1"),
@@ -219,13 +374,14 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
         nodes = materialise(nodes.select("*", *[
             F.when(F.col("input").isNotNull(), F.md5(F.concat_ws("|", "node", "input", "threshold", F.lit(side)))).alias(side)
             for side in ("left", "right")]), f"level-{depth}")
-        levels.append(nodes.drop("root0", "root1"))
+        upper = nodes.select(*[F.col(name).cast(kind) for name, kind in map(str.split, NODES.split(", "))])
+        levels.append(upper.mapInArrow(digested, schema) if digest else upper)
         # Same node and same split: the trees go on sharing both children.
         splits = nodes.where(F.col("input").isNotNull()).groupBy(
             "node", "part", "root0", "root1", "input", "threshold", "left", "right",
             (F.col("n0") + F.col("n1")).alias("parent_rows")).agg(F.sort_array(F.collect_list("growth")).alias("growths"))
         if splits.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
+            break
         # Few nodes make a small table, which Spark broadcasts by its size; many nodes leave none hot.
         moves = splits.select("node", "input", "threshold", "left", "right")
         rows = materialise(rows.join(moves, "node").select(
@@ -234,3 +390,4 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
         reached = splits.select(F.explode(F.array("left", "right")).alias("child"), F.col("node").alias("parent"), "part",
                                 "root0", "root1", "parent_rows", "growths").withColumnRenamed("child", "node")
         depth += 1
+    return reduce(DataFrame.unionByName, levels) if levels else rows.sparkSession.createDataFrame([], schema)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import growing, trees
+from riskframe.plans import training
 
 N_NUMERIC = 2
 
@@ -126,3 +127,31 @@ def test_importances_sum_to_one(table):
 def test_no_rows_grow_no_tree(table):
     with pytest.raises(ValueError, match="no rows"):
         trees.read_nodes(growing.grow(table.limit(0), GROWTHS[:1], N_NUMERIC))
+
+
+@pytest.mark.parametrize("task_rows", [60, 200_000])
+def test_digests_count_every_held_out_row_where_it_stops(spark, table, monkeypatch, task_rows):
+    monkeypatch.setattr(growing, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(growing, "LEVEL_ROWS", 50)
+    held = table.withColumn("held_out", F.lit(True)).where(F.col("x")[0] > 4)
+    rows = table.unionByName(held)
+    digested = growing.grow(rows, GROWTHS, N_NUMERIC, digest=training._stopped, schema=training.STOPPED)
+    nodes = growing.grow(rows, GROWTHS, N_NUMERIC).toPandas()
+    positive = nodes.n1 * nodes.w1 > nodes.n0 * nodes.w0
+    for r in training._cut_scores(digested).collect():
+        limit = r["max_depth"] if r["max_depth"] is not None else 1_000
+        tree = nodes[nodes.growth == r["growth"]]
+        stops = tree.input.isna() | (tree.depth >= limit) | (tree.n0 + tree.n1 < r["min_samples_split"])
+        inner = set(tree[~stops].node)
+        reached, todo = [], list(tree[tree.parent.isna()].node)
+        for name in todo:  # grows while it is read
+            row = tree[tree.node == name].iloc[0]
+            if name in inner:
+                todo += [row.left, row.right]
+            else:
+                reached.append(row.name)
+        ends = tree.loc[reached]
+        assert ends.held0.sum() + ends.held1.sum() == held.count()
+        tp = ends.held1[positive].sum()
+        wrong = ends.held0[positive].sum() + ends.held1[~positive].sum()
+        assert math.isclose(r["f1"], 2 * tp / (2 * tp + wrong))
