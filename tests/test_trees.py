@@ -129,7 +129,7 @@ def test_no_rows_grow_no_tree(table):
         trees.read_nodes(growing.grow(table.limit(0), GROWTHS[:1], N_NUMERIC))
 
 
-@pytest.mark.parametrize("task_rows", [60, 200_000])
+@pytest.mark.parametrize("task_rows", [150, 200_000])
 def test_digests_count_every_held_out_row_where_it_stops(spark, table, monkeypatch, task_rows):
     monkeypatch.setattr(growing, "TASK_ROWS", task_rows)
     monkeypatch.setattr(growing, "LEVEL_ROWS", 50)
