@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import growing, trees
 from riskframe.plans import training
+from riskframe.session import materialise
 
 N_NUMERIC = 2
 
@@ -96,6 +97,21 @@ def test_grown_trees_equal_brute_force(table, monkeypatch, max_depth, min_split,
             assert all(math.isclose(got[path][1], one / (zero + one)) for path, (zero, one) in want.items())
 
 
+def test_upper_levels_write_only_counts(table, monkeypatch):
+    written = {}
+
+    def noted(df, label):
+        out = materialise(df, label)
+        written[label] = out.columns
+        return out
+
+    monkeypatch.setattr(growing, "TASK_ROWS", 60)
+    monkeypatch.setattr(growing, "materialise", noted)
+    growing.grow(table, GROWTHS, N_NUMERIC).collect()
+    assert len(written) > 3
+    assert [label for label, columns in written.items() if "x" in columns] == ["rows"]
+
+
 def test_held_out_rows_are_counted_but_not_fitted(spark, table):
     held = table.withColumn("held_out", F.lit(True)).withColumn("label", F.lit(1))
     alone = growing.grow(table, GROWTHS[:1], N_NUMERIC, 3)
