@@ -9,7 +9,8 @@ Once few enough rows reach a node, one task grows everything below it from them,
 share the node.  So only the upper levels of a large table's trees take a pass over the rows each.
 Such a pass sends the rows down the splits found so far and counts them there; they are neither
 written again nor shuffled.  The driver holds the upper nodes, of which there are few: each has more
-rows than one task takes.  Windows run over the distinct values of one input in one node, never over its rows.
+rows than one task takes.  Windows run over a range of the distinct values of one input in one node, so an
+input with as many values as rows is dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TASK_ROWS = 200_000  # a node with at most so many rows is finished by one task
 LEVEL_ROWS = 500_000  # rows that a task splits at once
 COUNT_ROWS = 200_000  # rows of an upper level that a task counts at once
 MOST_TASKS = 2_000
+RANGE_ROWS = 200_000  # rows whose values of an input are summed up by one task
+RANGE_SAMPLE = 100    # rows drawn for each such range
 
 NODES = ("part int, growth int, node string, parent string, depth int, n0 long, n1 long, held0 long, held1 long, "
          "parent_rows long, w0 double, w1 double, impurity double, gain double, input int, threshold double, left string, "
@@ -108,11 +111,28 @@ def _tally(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return seen, counts[seen]
 
 
-def _count_values(levels: list[tuple[np.ndarray, ...]], parts: np.ndarray, n_numeric: int) -> Callable:
+def _range_borders(rows: DataFrame, total: int, n_numeric: int) -> list[np.ndarray]:
+    """For each numeric input, values that cut the rows into ranges of about ``RANGE_ROWS``.
+
+    They only decide which task sums up a value, so a sample of the rows is enough.
+    """
+    ranges = min(-(-total // RANGE_ROWS), MOST_TASKS)
+    if ranges < 2:
+        return [np.zeros(0)] * n_numeric
+    drawn = rows.sample(min(1.0, ranges * RANGE_SAMPLE / total), seed=0)
+    values = drawn.select(*[F.col("x")[k].alias(str(k)) for k in range(n_numeric)]).toArrow()
+    places = np.arange(1, ranges) * values.num_rows // ranges
+    return [np.unique(np.sort(column.to_numpy())[places]) if values.num_rows else np.zeros(0) for column in values.columns]
+
+
+def _count_values(levels: list[tuple[np.ndarray, ...]], parts: np.ndarray, borders: list[np.ndarray]) -> Callable:
     """Counts rows per node of the last level, input, value and outcome; an indicator is counted where it is 1.
 
+    Each value comes with its range, by the ``borders`` of the numeric inputs.
     Input -1 has the rows of the node, with value 0 if they are fitted and 1 if they are held out.
     """
+    n_numeric = len(borders)
+
     def run(batches):
         for table in _gathered(batches):
             x, label = _matrix(table), table.column("label").to_numpy().astype(np.int64)
@@ -121,36 +141,42 @@ def _count_values(levels: list[tuple[np.ndarray, ...]], parts: np.ndarray, n_num
             nodes, at = np.unique(at, return_inverse=True)
             found = []
 
-            def count(column, values, at, rank, label):
+            def count(column, values, at, rank, label, border=np.zeros(0)):
                 keys, counts = _tally((at * len(values) + rank) * 2 + label, len(nodes) * len(values) * 2)
                 cell, outcome = np.divmod(keys, 2)
                 node, value = np.divmod(cell, max(len(values), 1))
-                found.append((nodes[node], column[value], values[value], outcome, counts))
+                found.append((nodes[node], column[value], np.searchsorted(border, values)[value], values[value], outcome, counts))
 
             count(np.full(2, -1), np.array([0.0, 1.0]), at, held[row].astype(np.int64), label[row])
             row, at = row[~held[row]], at[~held[row]]
             for k in range(n_numeric):
                 values, rank = np.unique(x[:, k], return_inverse=True)
-                count(np.full(len(values), k), values, at, rank[row], label[row])
+                count(np.full(len(values), k), values, at, rank[row], label[row], borders[k])
             copy, mark = np.nonzero((x[:, n_numeric:] != 0)[row])
             marks = x.shape[1] - n_numeric
             count(n_numeric + np.arange(marks), np.ones(marks), at[copy], mark, label[row[copy]])
-            node, column, value, outcome, counts = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(column, pa.int32()), pa.array(value),
+            node, column, place, value, outcome, counts = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(column, pa.int32()), pa.array(place, pa.int32()), pa.array(value),
                                               pa.array(outcome, pa.int32()), pa.array(counts)],
-                                             ["node", "input", "value", "label", "rows"])
+                                             ["node", "input", "range", "value", "label", "rows"])
     return run
 
 
 def _best_splits(counts: DataFrame, here: DataFrame, growths: list[Growth], n_numeric: int) -> DataFrame:
     """(node, growth, gain, input, threshold): ties go to the earlier input, then the smaller threshold.
 
-    ``counts`` has the fitted rows per outcome, c0 and c1, of each node, input and value.
+    ``counts`` has the fitted rows per outcome, c0 and c1, of each node, input and value, and the value's range.
     """
-    upward = Window.partitionBy("node", "input").orderBy("value")
+    keys = ["node", "input", "range"]
+    upward, ranges = Window.partitionBy(*keys).orderBy("value"), Window.partitionBy("node", "input").orderBy("range")
     numeric = F.col("input") < n_numeric
-    sums = counts.select("*", F.sum("c0").over(upward).alias("below0"), F.sum("c1").over(upward).alias("below1"),
-                         F.lead("value").over(upward).alias("next"))
+    # One row for each range: what lies below it, and the first value above it.
+    edges = counts.groupBy(*keys).agg(F.min("value").alias("first"), F.sum("c0").alias("all0"), F.sum("c1").alias("all1")).select(
+        *keys, *[(F.sum(f"all{k}").over(ranges) - F.col(f"all{k}")).alias(f"before{k}") for k in (0, 1)],
+        F.lead("first").over(ranges).alias("above"))
+    sums = counts.join(edges, keys).select(
+        "node", "input", "value", "c0", "c1", *[(F.col(f"before{k}") + F.sum(f"c{k}").over(upward)).alias(f"below{k}") for k in (0, 1)],
+        F.coalesce(F.lead("value").over(upward), F.col("above")).alias("next"))
     # An indicator is counted where it is 1, which is the right side of its only split.
     sides = sums.join(here, "node").select(
         "node", "n0", "n1", "root0", "root1", "input", F.explode("growths").alias("growth"),
@@ -390,13 +416,14 @@ def grow(rows: DataFrame, growths: list[Growth], n_numeric: int, max_depth: int
                            for g in growths] for r in roots}
     nodes = [dict(r.asDict(), id=i, node=str(r["part"]), parent=None, parent_rows=None, growths=list(range(len(growths))), depth=0)
              for i, r in enumerate(roots)]
+    borders = _range_borders(rows, sum(r["root0"] + r["root1"] for r in roots), n_numeric)
     levels, upper, ends, known, depth = [], [], {}, len(nodes), 0
     while nodes:
         counts = materialise(
             rows.where(F.col("part").isin(parts.tolist())).mapInArrow(
-                _count_values(levels, parts, n_numeric), "node long, input int, value double, label int, rows long").groupBy(
-                "node", "input", "value").agg(*[F.sum(F.when(F.col("label") == k, F.col("rows")).otherwise(0)).alias(f"c{k}")
-                                                for k in (0, 1)]), f"counts-{depth}")
+                _count_values(levels, parts, borders), "node long, input int, range int, value double, label int, rows long").groupBy(
+                "node", "input", "range", "value").agg(*[F.sum(F.when(F.col("label") == k, F.col("rows")).otherwise(0)).alias(f"c{k}")
+                                                         for k in (0, 1)]), f"counts-{depth}")
         sums = {(r["node"], r["value"]): (r["c0"], r["c1"]) for r in counts.where(F.col("input") < 0).collect()}
         for node in nodes:
             node["n0"], node["n1"] = sums.get((node["id"], 0.0), (0, 0))

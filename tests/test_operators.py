@@ -16,6 +16,19 @@ def test_duplicates_and_median_fill(spark):
     assert (med["median"], med["non_null"], med["null_count"]) == (50.0, 2, 1)
 
 
+@pytest.mark.parametrize("n", [1, 2, 999, 60_000, 60_001])
+def test_median_of_many_values_is_exact_and_counts_few_of_them(spark, monkeypatch, n):
+    counted, median = [], F.median
+    monkeypatch.setattr(cleaning.F, "median", lambda column: counted.append(column) or median(column))
+    df = spark.range(n).select(F.exp(F.pmod(F.col("id") * 7919, F.lit(n)) / 10_000).alias("age")).unionByName(
+        spark.createDataFrame([(None,)] * 3, "age double"))
+    values = sorted(r["age"] for r in df.where("age is not null").collect())
+    found = cleaning.median_fill_values(df, ["age"]).first()
+    assert math.isclose(found["median"], (values[(n - 1) // 2] + values[n // 2]) / 2, rel_tol=1e-15)
+    assert (found["non_null"], found["null_count"]) == (n, 3)
+    assert df.select(counted[0].alias("v")).distinct().count() <= 10 + n / 100
+
+
 def test_mode_ties_go_to_the_smallest_value(spark):
     df = spark.createDataFrame([(3,), (3,), (1,), (1,), (2,), (None,)], "cp int")
     m = cleaning.mode_fill_values(df, ["cp"]).first()

@@ -112,6 +112,24 @@ def test_upper_levels_write_only_counts(table, monkeypatch):
     assert [label for label, columns in written.items() if "x" in columns] == ["rows"]
 
 
+def test_values_of_an_input_are_summed_up_in_ranges(spark, monkeypatch):
+    rows = [([x[0] + i / 1000, *x[1:]], y) for i, (x, y) in enumerate(_rows())]  # no value occurs twice
+    written = {}
+
+    def noted(df, label):
+        written[label] = materialise(df, label)
+        return written[label]
+
+    monkeypatch.setattr(growing, "TASK_ROWS", 0)
+    monkeypatch.setattr(growing, "RANGE_ROWS", 20)
+    monkeypatch.setattr(growing, "materialise", noted)
+    table = spark.createDataFrame([(0, False, y, x) for x, y in rows], "part int, held_out boolean, label int, x array<double>")
+    got = _leaves(trees.read_nodes(growing.grow(table, GROWTHS[:1], N_NUMERIC, 3)))
+    assert {path: n for path, (n, _) in got.items()} == {path: sum(n) for path, n in _brute(rows, GROWTHS[0], 3, 2).items()}
+    sizes = written["counts-0"].where("input = 0").groupBy("node", "range").count()
+    assert sizes.agg(F.sum("count"), F.max("count") <= 40).first() == (len(rows), True)
+
+
 def test_held_out_rows_are_counted_but_not_fitted(spark, table):
     held = table.withColumn("held_out", F.lit(True)).withColumn("label", F.lit(1))
     alone = growing.grow(table, GROWTHS[:1], N_NUMERIC, 3)
