@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +191,17 @@ def test_digests_count_every_held_out_row_where_it_stops(spark, table, monkeypat
         tp = ends.held1[positive].sum()
         wrong = ends.held0[positive].sum() + ends.held1[~positive].sum()
         assert math.isclose(r["f1"], 2 * tp / (2 * tp + wrong))
+
+
+def test_indicators_are_counted_within_their_own_code():
+    """Two codes of three and four levels; every tenth row has no level of the first."""
+    rnd = np.random.default_rng(2)
+    first, second = np.eye(3)[rnd.integers(0, 3, 200)], np.eye(4)[rnd.integers(0, 4, 200)]
+    first[::10] = 0
+    x, label, node = np.hstack([rnd.integers(0, 9, (200, 1)), first, second]), rnd.integers(0, 2, 200), rnd.integers(0, 5, 200)
+    table = growing._Table(pa.table({"x": x.tolist(), "label": label, "held_out": np.zeros(200, bool)}), 1)
+    assert sum(width for _, width, _ in table.marked) < 2 * 7
+    fitted = np.stack([np.bincount(node[label == k], minlength=5) for k in (0, 1)], axis=1)
+    for at, left, ones, column, threshold in zip(*table.splits(np.arange(200), node, fitted)):
+        below = (node == at) & (x[:, column] <= threshold)
+        assert (left, ones) == (below.sum(), label[below].sum())
